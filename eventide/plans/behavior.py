@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
 from eventide.functions.time import format_in_zone
-from eventide.operators import ranking
+from eventide.operators import ranking, windows
 from eventide.sources import tables
 
 # ---------------------------------------------------------------- hot items
@@ -61,3 +63,191 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = hot_items(spark, data_dir)
     text = format_in_zone(spark, F.col("window_end"), "yyyy-MM-dd HH:mm:ss.S", "UTC")
     return ranking.ranking_report(ranked, text)
+
+
+# ------------------------------------------------------------- event windows
+
+def _event_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_time", F.timestamp_seconds("ts"))
+
+
+TUMBLING_WINDOW_COUNTS_SQL = """
+SELECT item_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT *, ts * 1000000 - ((ts * 1000000) % 3600000000 + 3600000000) % 3600000000 AS ws
+      FROM user_behavior)
+GROUP BY item_id, ws
+"""
+
+
+def tumbling_window_counts(spark: SparkSession, data_dir: str, size="1 hour") -> DataFrame:
+    """Rows and distinct users per item and tumbling event-time window."""
+    d = windows.tumbling(_event_time(tables.user_behavior(spark, data_dir)), "event_time", size)
+    return (d.groupBy("item_id", "window_start", "window_end")
+             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
+
+
+OFFSET_WINDOW_COUNTS_SQL = """
+SELECT item_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       count(*) AS events
+FROM (SELECT *, ts * 1000000 - ((ts * 1000000 - 3000000) % 10000000 + 10000000) % 10000000 AS ws
+      FROM user_behavior)
+GROUP BY item_id, ws
+"""
+
+
+def offset_window_counts(spark: SparkSession, data_dir: str, size="10 seconds",
+                         offset="13 seconds") -> DataFrame:
+    """Rows per item in tumbling windows whose boundaries are shifted by ``offset``."""
+    d = windows.tumbling(_event_time(tables.user_behavior(spark, data_dir)), "event_time", size, offset)
+    return d.groupBy("item_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("events"))
+
+
+SLIDING_WINDOW_COUNTS_SQL = """
+WITH r AS (SELECT category_id, ts * 1000000 AS t FROM user_behavior WHERE category_id IS NOT NULL),
+k AS (SELECT category_id, t, unnest(range(CAST(floor((t - 3600000000) / 900000000) AS BIGINT) + 1,
+                                          CAST(floor(t / 900000000) AS BIGINT) + 1)) AS k FROM r)
+SELECT category_id, make_timestamp(k * 900000000) AS window_start,
+       make_timestamp(k * 900000000 + 3600000000) AS window_end, count(*) AS events
+FROM k GROUP BY category_id, k
+"""
+
+
+def sliding_window_counts(spark: SparkSession, data_dir: str, size="1 hour",
+                          slide="15 minutes") -> DataFrame:
+    """Rows per category in overlapping windows of ``size`` every ``slide``."""
+    d = _event_time(tables.user_behavior(spark, data_dir).where(F.col("category_id").isNotNull()))
+    d = windows.sliding(d, "event_time", size, slide)
+    return (d.groupBy("category_id", "window_start", "window_end")
+             .agg(F.count(F.lit(1)).alias("events")))
+
+
+SESSION_WINDOWS_SQL = """
+WITH r AS (SELECT user_id, item_id, ts * 1000000 AS t, line_no FROM user_behavior),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t, line_no) <= 1800000000
+                     THEN 0 ELSE 1 END AS new FROM r),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY t, line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 1800000000) AS session_end,
+       count(*) AS events, count(DISTINCT item_id) AS items
+FROM s GROUP BY user_id, sid
+"""
+
+
+def session_windows(spark: SparkSession, data_dir: str, gap="30 minutes") -> DataFrame:
+    """Each user's sessions: rows at most ``gap`` apart share a session."""
+    d = _event_time(tables.user_behavior(spark, data_dir))
+    return windows.session_summary(d, ["user_id"], "event_time", gap, {
+        "events": F.count(F.lit(1)), "items": F.countDistinct("item_id")})
+
+
+DYNAMIC_SESSION_WINDOWS_SQL = """
+WITH r AS (SELECT user_id, ts * 1000000 AS t, line_no,
+                  CASE WHEN behavior = 'pv' THEN 600000000 ELSE 3600000000 END AS gap
+           FROM user_behavior),
+g AS (SELECT *, CASE WHEN t <= max(t + gap) OVER (PARTITION BY user_id ORDER BY t, line_no
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     THEN 0 ELSE 1 END AS new FROM r),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY t, line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t + gap)) AS session_end,
+       count(*) AS events
+FROM s GROUP BY user_id, sid
+"""
+
+
+def dynamic_session_windows(spark: SparkSession, data_dir: str, view_gap="10 minutes",
+                            other_gap="60 minutes") -> DataFrame:
+    """Sessions whose inactivity gap depends on each row's behaviour."""
+    d = _event_time(tables.user_behavior(spark, data_dir))
+    gap = (F.when(F.col("behavior") == "pv", F.lit(view_gap))
+            .otherwise(F.lit(other_gap)))
+    return windows.session_summary(d, ["user_id"], "event_time", gap, {"events": F.count(F.lit(1))})
+
+
+GLOBAL_WINDOW_TOTALS_SQL = """
+SELECT user_id, count(*) AS events, make_timestamp(min(ts) * 1000000) AS first_ts,
+       make_timestamp(max(ts) * 1000000) AS last_ts,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM user_behavior GROUP BY user_id
+"""
+
+
+def global_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One never-ending window per user, reported as totals."""
+    d = tables.user_behavior(spark, data_dir)
+    return d.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.timestamp_seconds(F.min("ts")).alias("first_ts"),
+        F.timestamp_seconds(F.max("ts")).alias("last_ts"),
+        F.count(F.when(F.col("behavior") == "buy", F.lit(1))).alias("buys"))
+
+
+WINDOW_ALL_COUNTS_SQL = """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT *, ts * 1000000 - ((ts * 1000000) % 3600000000 + 3600000000) % 3600000000 AS ws
+      FROM user_behavior)
+GROUP BY ws
+"""
+
+
+def window_all_counts(spark: SparkSession, data_dir: str, size="1 hour") -> DataFrame:
+    """Rows and distinct users across all keys per tumbling window.
+
+    Unkeyed, but still parallel: partial aggregation combines each task's
+    rows before the per-window shuffle.
+    """
+    d = windows.tumbling(_event_time(tables.user_behavior(spark, data_dir)), "event_time", size)
+    return (d.groupBy("window_start", "window_end")
+             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
+
+
+WINDOW_PANES_SQL = """
+WITH r AS (SELECT item_id,
+                  ts * 1000000 - ((ts * 1000000) % 3600000000 + 3600000000) % 3600000000 AS ws,
+                  epoch_us(received_at) AS a FROM user_behavior WHERE behavior = 'pv'),
+p AS (SELECT item_id, ws, a - (a % 600000000 + 600000000) % 600000000 + 600000000 AS pe, count(*) AS delta
+      FROM r GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(delta) OVER (PARTITION BY item_id, ws ORDER BY pe
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total FROM p)
+SELECT item_id, make_timestamp(ws) AS window_start, make_timestamp(pe) AS pane_end, delta,
+       CAST(total AS BIGINT) AS total,
+       CAST(lag(total) OVER (PARTITION BY item_id, ws ORDER BY pe) AS BIGINT) AS retracted
+FROM t
+"""
+
+
+def window_panes(spark: SparkSession, data_dir: str, size="1 hour", pane="10 minutes") -> DataFrame:
+    """Each window's successive results per arrival pane: delta, total, retraction."""
+    views = _event_time(tables.user_behavior(spark, data_dir).where(F.col("behavior") == "pv"))
+    d = windows.tumbling(views, "event_time", size).drop("window_end")
+    d = windows.tumbling(d, "received_at", pane, start="__pane_start", end="pane_end")
+    per_pane = (d.groupBy("item_id", "window_start", "pane_end")
+                 .agg(F.count(F.lit(1)).alias("delta")))
+    w = Window.partitionBy("item_id", "window_start").orderBy("pane_end")
+    return (per_pane
+            .withColumn("total", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("retracted", F.lag("total").over(w))
+            .select("item_id", "window_start", "pane_end", "delta", "total", "retracted"))
+
+
+WINDOW_CONCAT_SQL = """
+SELECT user_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       string_agg(behavior, '' ORDER BY line_no) AS joined, count(*) AS events
+FROM (SELECT *, ts * 1000000 - ((ts * 1000000) % 3600000000 + 3600000000) % 3600000000 AS ws
+      FROM user_behavior WHERE behavior IS NOT NULL)
+GROUP BY user_id, ws
+"""
+
+
+def window_concat(spark: SparkSession, data_dir: str, size="1 hour") -> DataFrame:
+    """Behaviour strings per user and window, concatenated in arrival order."""
+    d = _event_time(tables.user_behavior(spark, data_dir).where(F.col("behavior").isNotNull()))
+    d = windows.tumbling(d, "event_time", size)
+    g = d.groupBy("user_id", "window_start", "window_end").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "behavior"))).alias("__rows"),
+        F.count(F.lit(1)).alias("events"))
+    return g.select("user_id", "window_start", "window_end",
+                    F.array_join(F.transform("__rows", lambda r: r["behavior"]), "").alias("joined"),
+                    "events")

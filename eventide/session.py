@@ -51,9 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)")
+        # Without a checkpoint folder, fall back to the catalog's warehouse
+        # folder, which a cluster also places on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:"):
+            root = root[len("file:"):]
+        root = root.rstrip("/") + "/_eventide_work"
     return root.rstrip("/")
 
 
