@@ -102,3 +102,27 @@ def changelog(df: DataFrame, count_col: str, flag: str = "is_add", step: str = "
     out = df.withColumn("__e", F.explode(entries)).where((F.col("__e.__n") > 0) | F.col(f"__e.{flag}"))
     return (out.withColumn(step, F.col(f"__e.{step}")).withColumn(flag, F.col(f"__e.{flag}"))
                .withColumn(count_col, F.col("__e.__n")).drop("__e"))
+
+
+def category_snapshot(df: DataFrame, category: str, order: list[Column], chunk: Column,
+                      max_categories: int = 1000) -> DataFrame:
+    """After every row, a map of each category's running count plus the total.
+
+    The distinct categories are read first (at most ``max_categories``, or
+    the job fails), then one running conditional sum per category runs as
+    a single global prefix scan.  Rows with a null category count in the
+    total only.  Adds ``counts`` and ``total``.
+    """
+    values = [r[0] for r in df.select(category).where(F.col(category).isNotNull())
+              .distinct().limit(max_categories + 1).collect()]
+    if len(values) > max_categories:
+        raise ValueError(f"more than {max_categories} distinct values in {category!r}")
+    values.sort()
+    aggs = {f"__n{i}": ("sum", F.when(F.col(category) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+            for i, v in enumerate(values)}
+    aggs["total"] = ("sum", F.lit(1).cast("bigint"))
+    out = prefix_aggregate(df, [], order, chunk, aggs)
+    entries = F.array(*[F.struct(F.lit(v).alias("k"), F.col(f"__n{i}").alias("v")) for i, v in enumerate(values)]) \
+        if values else F.array().cast("array<struct<k:string,v:bigint>>")
+    counts = F.map_from_entries(F.filter(entries, lambda e: e["v"] > 0))
+    return out.withColumn("counts", counts).drop(*[f"__n{i}" for i in range(len(values))])

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from eventide.functions.time import format_in_zone
-from eventide.operators import ranking, windows
-from eventide.sources import tables
+from eventide.functions import recordio
+from eventide.functions.time import format_in_zone, iso_with_offset
+from eventide.operators import event_time, joins, ranking, routing, running, windows
+from eventide.session import work_dir
+from eventide.sources import files, tables
 
 # ---------------------------------------------------------------- hot items
 
@@ -251,3 +253,311 @@ def window_concat(spark: SparkSession, data_dir: str, size="1 hour") -> DataFram
     return g.select("user_id", "window_start", "window_end",
                     F.array_join(F.transform("__rows", lambda r: r["behavior"]), "").alias("joined"),
                     "events")
+
+
+# ------------------------------------------------------- records and routing
+
+BEHAVIOR_DEDUPE_SQL = """
+SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM user_behavior
+"""
+
+
+def behavior_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct behaviour record once (nulls equal, text compared exactly)."""
+    return tables.user_behavior(spark, data_dir).select(*tables.BEHAVIOR_FIELDS).distinct()
+
+
+def behavior_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every behaviour record as one JSON object per text line.
+
+    Writes the lines to ``out_dir`` (replacing earlier output) and returns
+    ``line_no, json``.  Null fields are left out of the object.
+    """
+    d = tables.user_behavior(spark, data_dir)
+    out = d.select("line_no", recordio.to_json_object(tables.BEHAVIOR_FIELDS).alias("json"))
+    files.write_text(out, F.col("json"), out_dir or work_dir(spark, "behavior_json"), "overwrite")
+    return out
+
+
+BEHAVIOR_SPLIT_SELECT_SQL = """
+SELECT line_no, item_id, behavior,
+       CASE WHEN behavior = 'buy' THEN [CASE WHEN item_id % 2 = 0 THEN 'even' ELSE 'odd' END, 'buy']
+            ELSE [CASE WHEN item_id % 2 = 0 THEN 'even' ELSE 'odd' END] END AS tags
+FROM user_behavior
+WHERE item_id % 2 <> 0 OR behavior = 'buy'
+"""
+
+
+def behavior_split_select(spark: SparkSession, data_dir: str,
+                          selected: tuple[str, ...] = ("odd", "buy")) -> DataFrame:
+    """Rows carrying any of the ``selected`` tags (parity of the item, 'buy')."""
+    d = tables.user_behavior(spark, data_dir)
+    tags = routing.tags({
+        "even": F.col("item_id") % 2 == 0,
+        "odd": F.col("item_id") % 2 != 0,
+        "buy": F.col("behavior") == "buy",
+    })
+    return routing.select_tags(d.withColumn("tags", tags), "tags", selected) \
+        .select("line_no", "item_id", "behavior", "tags")
+
+
+BEHAVIOR_SIDE_OUTPUTS_SQL = """
+SELECT line_no, CASE WHEN behavior IN ('pv', 'cart', 'fav', 'buy') THEN behavior ELSE 'other' END AS output
+FROM user_behavior
+"""
+
+
+def behavior_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Route every record to the output named after its behaviour, or 'other'.
+
+    One pass writes every output to its own folder ``output=<name>``.
+    """
+    d = tables.user_behavior(spark, data_dir)
+    routed = d.withColumn("output", routing.route(F.col("behavior"), ["pv", "cart", "fav", "buy"], "other"))
+    files.write_routed(routed, "output", out_dir or work_dir(spark, "behavior_outputs"))
+    return routed.select("line_no", "output")
+
+
+EVENT_TIME_FORMAT_SQL = """
+SELECT line_no, make_timestamp(ts * 1000000) AS event_time, ts * 1000 AS epoch_ms,
+       strftime(make_timestamp(ts * 1000000), '%Y-%m-%d %H:%M:%S') AS utc_text,
+       strftime(make_timestamp(ts * 1000000 + 28800000000), '%Y-%m-%dT%H:%M:%S.%g') || '+08:00' AS local_text
+FROM user_behavior
+"""
+
+
+def event_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epoch-second times as timestamps, epoch millis, UTC text and UTC+8 ISO text."""
+    d = tables.user_behavior(spark, data_dir)
+    t = F.timestamp_seconds("ts")
+    return d.select(
+        "line_no", t.alias("event_time"), (F.col("ts") * 1000).alias("epoch_ms"),
+        format_in_zone(spark, t, "yyyy-MM-dd HH:mm:ss", "UTC").alias("utc_text"),
+        iso_with_offset(spark, t, "+08:00", "+08:00").alias("local_text"))
+
+
+REBALANCE_SKEWED_SQL = """
+SELECT user_id, item_id, category_id, behavior, ts, line_no, received_at FROM user_behavior
+"""
+
+
+def rebalance_skewed(spark: SparkSession, data_dir: str, partitions: int = 16,
+                     out_dir: str | None = None) -> DataFrame:
+    """All records, unchanged, spread evenly over ``partitions`` output files."""
+    d = tables.user_behavior(spark, data_dir)
+    return files.write_even_files(d, partitions, out_dir or work_dir(spark, "rebalanced"))
+
+
+# ------------------------------------------------------------ running values
+
+def _line_chunk(rows: int) -> F.Column:
+    return running.chunk_of(F.col("line_no"), rows)
+
+
+RUNNING_COUNT_SQL = """
+SELECT line_no, item_id, count(*) OVER (PARTITION BY item_id ORDER BY line_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count
+FROM user_behavior
+"""
+
+
+def running_count(spark: SparkSession, data_dir: str, chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """For every record, its item's running record count in arrival order."""
+    d = tables.user_behavior(spark, data_dir).select("line_no", "item_id")
+    out = running.running_count(d, ["item_id"], [F.col("line_no")], _line_chunk(chunk_rows))
+    return out.select("line_no", "item_id", "running_count")
+
+
+CATEGORY_SNAPSHOT_SQL = """
+WITH c AS (SELECT line_no, behavior,
+                  count(*) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+           FROM user_behavior),
+v AS (SELECT DISTINCT behavior AS v FROM user_behavior WHERE behavior IS NOT NULL),
+k AS (SELECT c.line_no, v.v,
+             sum(CASE WHEN c.behavior = v.v THEN 1 ELSE 0 END)
+               OVER (PARTITION BY v.v ORDER BY c.line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+      FROM c, v)
+SELECT c.line_no, map_from_entries(list((k.v, k.n) ORDER BY k.v) FILTER (WHERE k.n > 0)) AS counts, c.total
+FROM c JOIN k USING (line_no) GROUP BY c.line_no, c.total
+"""
+
+
+def category_snapshot(spark: SparkSession, data_dir: str,
+                      chunk_rows: int = running.DEFAULT_CHUNK_ROWS,
+                      max_categories: int = 1000) -> DataFrame:
+    """After every record, each behaviour value's running count and the total."""
+    d = tables.user_behavior(spark, data_dir).select("line_no", "behavior")
+    return running.category_snapshot(d, "behavior", [F.col("line_no")], _line_chunk(chunk_rows),
+                                     max_categories).select("line_no", "counts", "total")
+
+
+# ------------------------------------------------------ lateness and progress
+
+def _late_input(spark, data_dir):
+    return tables.user_behavior(spark, data_dir)
+
+
+def _classified(spark, data_dir, delay, size, allowed, chunk_rows):
+    d = _late_input(spark, data_dir)
+    return event_time.classify_lateness(d, F.col("ts") * F.lit(1_000_000), [F.col("line_no")],
+                                        _line_chunk(chunk_rows), delay, size, allowed)
+
+
+LATE_DROP_SQL = """
+WITH w AS (SELECT *, ts * 1000000 AS t,
+                  max(ts * 1000000) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - 600000000 AS wm
+           FROM user_behavior)
+SELECT line_no, user_id, item_id, behavior, ts FROM w
+WHERE wm IS NULL OR t - (t % 3600000000 + 3600000000) % 3600000000 + 3600000000 - 1000 > wm
+"""
+
+
+def late_drop(spark: SparkSession, data_dir: str, delay="10 minutes", size="1 hour",
+              chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Records kept after dropping those whose window closed before they arrived."""
+    d = _classified(spark, data_dir, delay, size, 0, chunk_rows)
+    return d.where(F.col("status") == "on_time").select("line_no", "user_id", "item_id", "behavior", "ts")
+
+
+LATE_TOLERANT_WINDOW_COUNTS_SQL = """
+WITH w AS (SELECT *, ts * 1000000 AS t,
+                  max(ts * 1000000) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - 600000000 AS wm
+           FROM user_behavior),
+k AS (SELECT item_id, t - (t % 3600000000 + 3600000000) % 3600000000 AS ws FROM w
+      WHERE wm IS NULL OR t - (t % 3600000000 + 3600000000) % 3600000000 + 3600000000 - 1000 > wm)
+SELECT item_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       count(*) AS events
+FROM k GROUP BY item_id, ws
+"""
+
+
+def late_tolerant_window_counts(spark: SparkSession, data_dir: str, delay="10 minutes", size="1 hour",
+                                chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Rows per item and window under a bounded-delay watermark, late rows excluded."""
+    d = _classified(spark, data_dir, delay, size, 0, chunk_rows).where(F.col("status") == "on_time")
+    return (d.groupBy("item_id", "window_start", "window_end")
+             .agg(F.count(F.lit(1)).alias("events")))
+
+
+LATE_CLASSIFY_SQL = """
+WITH w AS (SELECT *, ts * 1000000 AS t,
+                  max(ts * 1000000) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - 600000000 AS wm
+           FROM user_behavior),
+e AS (SELECT line_no, wm, t - (t % 3600000000 + 3600000000) % 3600000000 + 3600000000 AS we FROM w)
+SELECT line_no, make_timestamp(we) AS window_end,
+       CASE WHEN wm IS NULL OR we - 1000 > wm THEN 'on_time'
+            WHEN we - 1000 + 7200000000 > wm THEN 'late' ELSE 'too_late' END AS status
+FROM e
+"""
+
+
+def late_classify(spark: SparkSession, data_dir: str, delay="10 minutes", size="1 hour",
+                  allowed="2 hours", out_dir: str | None = None,
+                  chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Label records on time, late but allowed, or too late; late ones go to a side output."""
+    d = _classified(spark, data_dir, delay, size, allowed, chunk_rows)
+    late = d.where(F.col("status") != "on_time")
+    files.write_routed(late, "status", out_dir or work_dir(spark, "late_records"))
+    return d.select("line_no", "window_end", "status")
+
+
+MARKER_PROGRESS_SQL = """
+SELECT line_no, coalesce(behavior = 'buy', false) AS is_marker,
+       make_timestamp(max(CASE WHEN behavior = 'buy' THEN ts * 1000000 END)
+                      OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS progress
+FROM user_behavior
+"""
+
+
+def marker_progress(spark: SparkSession, data_dir: str, marker: str = "buy",
+                    chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Event-time progress advanced only by marker records (behaviour ``marker``)."""
+    d = tables.user_behavior(spark, data_dir)
+    out = event_time.marker_progress(d, F.col("ts") * F.lit(1_000_000), F.col("behavior") == marker,
+                                     [F.col("line_no")], _line_chunk(chunk_rows))
+    return out.select("line_no", "is_marker", "progress")
+
+
+INACTIVITY_ALERT_SQL = """
+WITH o AS (SELECT user_id, ts,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts, line_no) AS count,
+                  lead(ts) OVER (PARTITION BY user_id ORDER BY ts, line_no) AS next_ts
+           FROM user_behavior)
+SELECT user_id, make_timestamp((ts + 60) * 1000000) AS alert_time, count
+FROM o WHERE next_ts IS NULL OR next_ts > ts + 60
+"""
+
+
+def inactivity_alert(spark: SparkSession, data_dir: str, timeout="60 seconds") -> DataFrame:
+    """An alert with the user's cumulative count after each silence of ``timeout``."""
+    d = tables.user_behavior(spark, data_dir).select("user_id", "ts", "line_no")
+    out = event_time.inactivity_alerts(d, ["user_id"], F.col("ts") * F.lit(1_000_000), F.col("line_no"),
+                                       86_400_000_000, timeout)
+    return out.select("user_id", F.timestamp_micros("alert_us").alias("alert_time"), "count")
+
+
+# ------------------------------------------------------------ pair matching
+
+def _cart_buy(spark, data_dir):
+    d = tables.user_behavior(spark, data_dir)
+    row = F.struct("line_no", "ts")
+    carts = d.where(F.col("behavior") == "cart").withColumn("__row", row)
+    buys = d.where(F.col("behavior") == "buy").withColumn("__row", row)
+    return joins.pair_match(carts, buys, ["user_id", "item_id"], "line_no")
+
+
+CART_BUY_PAIR_MATCH_SQL = """
+WITH t AS (SELECT user_id, item_id, line_no, ts, behavior AS side FROM user_behavior
+           WHERE behavior IN ('cart', 'buy')),
+r AS (SELECT *, CASE WHEN side = lag(side) OVER k OR lag(side) OVER k IS NULL THEN 1 ELSE 0 END AS new
+      FROM t WINDOW k AS (PARTITION BY user_id, item_id ORDER BY line_no)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id, item_id ORDER BY line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM r),
+p AS (SELECT *, row_number() OVER g AS pos, lead(side) OVER g AS nside, lead(line_no) OVER g AS nline,
+             lead(ts) OVER g AS nts
+      FROM s WINDOW g AS (PARTITION BY user_id, item_id, run ORDER BY line_no))
+SELECT user_id, item_id,
+       CASE WHEN side = 'cart' THEN line_no ELSE nline END AS cart_line_no,
+       CASE WHEN side = 'cart' THEN nline ELSE line_no END AS buy_line_no,
+       CASE WHEN side = 'cart' THEN ts ELSE nts END AS cart_ts,
+       CASE WHEN side = 'cart' THEN nts ELSE ts END AS buy_ts
+FROM p WHERE pos % 2 = 1 AND nside IS NOT NULL
+"""
+
+
+def cart_buy_pair_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart records matched one to one with buy records of the same user and item."""
+    pairs, _ = _cart_buy(spark, data_dir)
+    return pairs.select("user_id", "item_id",
+                        F.col("left.line_no").alias("cart_line_no"), F.col("right.line_no").alias("buy_line_no"),
+                        F.col("left.ts").alias("cart_ts"), F.col("right.ts").alias("buy_ts"))
+
+
+CART_BUY_UNMATCHED_SQL = """
+WITH t AS (SELECT user_id, item_id, line_no, ts, behavior AS side FROM user_behavior
+           WHERE behavior IN ('cart', 'buy')),
+r AS (SELECT *, CASE WHEN side = lag(side) OVER k OR lag(side) OVER k IS NULL THEN 1 ELSE 0 END AS new,
+             lead(line_no) OVER k IS NULL AS is_last
+      FROM t WINDOW k AS (PARTITION BY user_id, item_id ORDER BY line_no)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id, item_id ORDER BY line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id, run ORDER BY line_no) AS pos FROM s)
+SELECT side, line_no, user_id, item_id, ts FROM p WHERE is_last AND pos % 2 = 1
+"""
+
+
+def cart_buy_unmatched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cart or buy records still waiting for a partner at the end of input.
+
+    The waiting rows are also written to two side outputs, ``side=cart``
+    and ``side=buy``.
+    """
+    _, waiting = _cart_buy(spark, data_dir)
+    out = waiting.select(
+        F.when(F.col("side") == "left", F.lit("cart")).otherwise(F.lit("buy")).alias("side"),
+        F.col("row.line_no").alias("line_no"), "user_id", "item_id", F.col("row.ts").alias("ts"))
+    files.write_routed(out, "side", out_dir or work_dir(spark, "unmatched"))
+    return out
