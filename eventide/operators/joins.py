@@ -162,18 +162,25 @@ def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFra
 
 
 def asof_lookup(events: DataFrame, ranges: DataFrame, key: str, at_us: Column, how: str = "left",
-                value_cols: list[str] | None = None) -> DataFrame:
+                value_cols: list[str] | None = None, wait_for_first: bool = False) -> DataFrame:
     """Attach the change in effect at ``at_us`` for each event's ``key``.
 
     ``ranges`` comes from :func:`validity_ranges`.  A change is in effect
-    from its own time (inclusive) until the next change (exclusive).
+    from its own time (inclusive) until the next change (exclusive).  With
+    ``wait_for_first`` an event earlier than its key's first change is
+    looked up at that first change instead (it waits for it); the lookup
+    time is returned as ``__at``.
     """
     value_cols = value_cols or []
-    r = _maybe_broadcast(ranges.select(F.col(key).alias("__k"), "__from_us", "__to_us", *value_cols))
-    e = events.withColumn("__at", at_us)
-    cond = [e[key] == r["__k"], r["__from_us"] <= e["__at"],
-            r["__to_us"].isNull() | (e["__at"] < r["__to_us"])]
-    return e.join(r, cond, how).drop("__k", "__from_us", "__to_us", "__at")
+    r = _maybe_broadcast(ranges.select(F.col(key).alias("__k"), "__from_us", "__to_us", "__first_us",
+                                       *value_cols))
+    e = events.withColumn("__t", at_us)
+    at = F.greatest(e["__t"], r["__first_us"]) if wait_for_first else e["__t"]
+    cond = [e[key] == r["__k"], r["__from_us"] <= at, r["__to_us"].isNull() | (at < r["__to_us"])]
+    out = e.join(r, cond, how)
+    if wait_for_first:
+        out = out.withColumn("__at", F.greatest(F.col("__t"), F.col("__first_us")))
+    return out.drop("__k", "__from_us", "__to_us", "__first_us", "__t")
 
 
 def broadcast_list(rows: DataFrame, values: DataFrame, value_col: str, name: str) -> DataFrame:
