@@ -78,7 +78,7 @@ def norm(v):
             return ("nan",)
         return ("f", round(v, 6))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
