@@ -28,6 +28,31 @@ def top_n(df: DataFrame, group_cols: list[str], order_cols: list[Column], n: int
               .where(F.col(rank_col) <= n))
 
 
+def pane_counts(df: DataFrame, key: str, time_us: Column, slide) -> DataFrame:
+    """Row counts per key and slide-long pane: ``(key, __pane, __c)``."""
+    slide_us = micros(slide)
+    return (df.select(F.col(key), window_start_micros(time_us, slide_us).alias("__pane"))
+              .groupBy(key, "__pane").agg(F.count(F.lit(1)).alias("__c")))
+
+
+def windows_from_panes(panes: DataFrame, key: str, size, slide, count_col: str = "n") -> DataFrame:
+    """Sum pane counts ``(key, __pane, __c)`` into sliding windows.
+
+    A pane starting at ``p`` lies in the ``size/slide`` windows ending at
+    ``p + slide, ..., p + size``.  Output: ``(window_end, key, count)``.
+    """
+    size_us, slide_us = micros(size), micros(slide)
+    if size_us % slide_us:
+        raise ValueError("pane counting needs the slide to divide the size")
+    per_window = size_us // slide_us
+    ends = panes.select(
+        key, "__c", "__pane",
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(per_window).cast("bigint"))).alias("__i"))
+    return (ends.groupBy((F.col("__pane") + F.col("__i") * F.lit(slide_us)).alias("__end_us"), key)
+                .agg(F.sum("__c").alias(count_col))
+                .select(F.timestamp_micros("__end_us").alias("window_end"), "__end_us", key, count_col))
+
+
 def sliding_counts_by_pane(df: DataFrame, key: str, time_us: Column, size, slide,
                            count_col: str = "n") -> DataFrame:
     """Row counts per key and sliding window, as ``(window_end, key, count)``.
@@ -38,20 +63,14 @@ def sliding_counts_by_pane(df: DataFrame, key: str, time_us: Column, size, slide
     aggregation, on one row per key and pane instead of one per input row.
     Requires the slide to divide the size.
     """
-    size_us, slide_us = micros(size), micros(slide)
-    if size_us % slide_us:
-        raise ValueError("pane counting needs the slide to divide the size")
-    per_window = size_us // slide_us
-    panes = (df.select(F.col(key), window_start_micros(time_us, slide_us).alias("__pane"))
-               .groupBy(key, "__pane").agg(F.count(F.lit(1)).alias("__c")))
-    # A pane starting at p lies in the windows ending at p + slide, ..., p + size.
-    ends = panes.select(
-        key, "__c",
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(per_window).cast("bigint"))).alias("__i"),
-        "__pane")
-    return (ends.groupBy(F.timestamp_micros(F.col("__pane") + F.col("__i") * F.lit(slide_us))
-                         .alias("window_end"), key)
-                .agg(F.sum("__c").alias(count_col)))
+    return windows_from_panes(pane_counts(df, key, time_us, slide), key, size, slide, count_col) \
+        .drop("__end_us")
+
+
+def rank_windows(counts: DataFrame, key: str, count_col: str, n: int) -> DataFrame:
+    """Top ``n`` keys per window end by count (ties to the smaller key), ranked from 1."""
+    ranked = top_n(counts, ["window_end"], [F.col(count_col).desc(), F.col(key)], n)
+    return ranked.select("window_end", key, count_col, F.col("rank").cast("int"))
 
 
 def hot_items(behavior: DataFrame, size="60 minutes", slide="5 minutes", n: int = 3,
@@ -66,8 +85,7 @@ def hot_items(behavior: DataFrame, size="60 minutes", slide="5 minutes", n: int
     views = behavior.where(F.col("behavior") == F.lit(behavior_value))
     counts = sliding_counts_by_pane(views, "item_id", F.col("ts") * F.lit(1_000_000),
                                     size, slide, "view_count")
-    ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id")], n)
-    return ranked.select("window_end", "item_id", "view_count", F.col("rank").cast("int"))
+    return rank_windows(counts, "item_id", "view_count", n)
 
 
 def ranking_report(ranked: DataFrame, time_text: Column, width: int = 36) -> DataFrame:
