@@ -171,7 +171,7 @@ def student_index_load(spark: SparkSession, data_dir: str, host: str | None = No
                        password: str | None = None) -> DataFrame:
     """Append every student as a document (s_name, s_age, s_sex) and read the index back."""
     search_index.register(spark)
-    host = host or "file://" + work_dir(spark, "search_index")
+    host = host or search_index.file_host(work_dir(spark, "search_index"))
     opts = {"host": host, "index": index}
     if user is not None:
         opts.update(user=user, password=password or "")

@@ -63,7 +63,16 @@ def project(doc: dict, schema: StructType) -> tuple:
 
 
 def _file_root(host: str) -> str:
-    return host[len("file://"):]
+    """The folder of a ``file://`` host; ``file:/folder`` URIs are accepted too."""
+    root = host[len("file:"):]
+    while root.startswith("//"):
+        root = root[1:]
+    return root
+
+
+def file_host(folder: str) -> str:
+    """A ``file://`` host for a folder given as a path or a ``file:`` URI."""
+    return "file://" + _file_root(folder if folder.startswith("file:") else "file:" + folder)
 
 
 def _http(host: str, path: str, body: bytes, user: str | None, password: str | None,
@@ -113,14 +122,14 @@ class _Reader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        if self.host.startswith("file://"):
+        if self.host.startswith("file:"):
             folder = os.path.join(_file_root(self.host), self.index)
             names = sorted(n for n in os.listdir(folder) if n.endswith(".ndjson")) if os.path.isdir(folder) else []
             return [_Slice(i, len(names), os.path.join(folder, n)) for i, n in enumerate(names)] or [_Slice(0, 0)]
         return [_Slice(i, self.slices) for i in range(self.slices)]
 
     def read(self, partition: _Slice):
-        if self.host.startswith("file://"):
+        if self.host.startswith("file:"):
             if partition.path is None:
                 return
             with open(partition.path, encoding="utf-8") as fh:
@@ -161,7 +170,7 @@ class _Writer(DataSourceWriter):
         return json.dumps(doc, ensure_ascii=False, default=str)
 
     def write(self, iterator):
-        if self.host.startswith("file://"):
+        if self.host.startswith("file:"):
             folder = os.path.join(_file_root(self.host), self.index)
             os.makedirs(folder, exist_ok=True)
             name = f"part-{uuid.uuid4().hex}.ndjson"
