@@ -9,12 +9,10 @@ resumes where it stopped instead of starting over.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import work_dir
+from eventide.session import stable_work_dir
 from eventide.sources import message_log, tables
 from eventide.streaming import log_ingest
 from eventide.streaming.hot_items import HotItemsStream
@@ -22,11 +20,6 @@ from eventide.streaming.hot_items import HotItemsStream
 LOG_FILE_GLOB = "behavior_log.parquet"
 
 
-def _stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return work_dir(spark, f"{job}/{tag}", fresh=False)
-
-
 def _log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return message_log.read_log_files(spark, data_dir, stream=True, glob=LOG_FILE_GLOB,
                                       max_files_per_trigger=max_files)
@@ -83,7 +76,7 @@ def behavior_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the valid rows written so far; the quarantine is readable
     with :func:`eventide.streaming.log_ingest.quarantined_rows`.
     """
-    base = _stable_dir(spark, "behavior_log_ingest", data_dir)
+    base = stable_work_dir(spark, "behavior_log_ingest", data_dir)
     out_dir = out_dir or f"{base}/tables"
     log_ingest.ingest(_log_stream(spark, data_dir), out_dir, checkpoint or f"{base}/checkpoint")
     return log_ingest.valid_rows(spark, out_dir)
@@ -114,7 +107,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     the windows still open at the end of input, and returns every ranking
     emitted so far.
     """
-    base = work or _stable_dir(spark, "hot_items_stream", data_dir)
+    base = work or stable_work_dir(spark, "hot_items_stream", data_dir)
     job = HotItemsStream(spark, f"{base}/state")
     partitions = message_log.read_log_files(spark, data_dir, glob=LOG_FILE_GLOB)
     job.run(_log_stream(spark, data_dir, max_files_per_trigger), partitions, f"{base}/checkpoint")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.operators import iterate, running, windows
+from eventide.session import stable_work_dir
 from eventide.sources import tables
+from eventide.streaming import running_average
 
 CHUNK_ROWS = running.DEFAULT_CHUNK_ROWS
 
@@ -281,3 +283,38 @@ def window_avg(spark: SparkSession, data_dir: str, size="1 day") -> DataFrame:
     g = d.groupBy("course", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("__s"))
     return g.select("course", "window_start", "window_end", "n", F.expr("__s div n").alias("avg_score"))
+
+
+# ---------------------------------------------------------------- resumable stream
+
+RUNNING_AVG_RESUMABLE_SQL = """
+SELECT score_id, course, count(*) OVER w AS n,
+       CAST(trunc(sum(score) OVER w / count(*) OVER w) AS BIGINT) AS avg_score
+FROM course_scores WHERE score IS NOT NULL
+WINDOW w AS (PARTITION BY course ORDER BY score_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def score_stream(spark: SparkSession, folder: str, glob: str = "course_scores.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Course-score files of ``folder`` as a stream, files taken in arrival order."""
+    reader = (spark.readStream.schema(tables.SCHEMAS["course_scores"])
+              .option("pathGlobFilter", glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def running_avg_resumable(spark: SparkSession, data_dir: str, work: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per course, the running count and truncated average score, as a resumable stream.
+
+    State and progress are kept below ``work`` (by default a folder fixed
+    for ``data_dir`` under the checkpoint root), so calling this again
+    resumes the stream and returns the same rows, none repeated.
+    """
+    base = work or stable_work_dir(spark, "running_avg_resumable", data_dir)
+    stream = score_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    out = running_average.run(spark, stream, "course", "score_id", "score",
+                              f"{base}/rows", f"{base}/checkpoint")
+    return out

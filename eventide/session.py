@@ -72,5 +72,12 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def stable_work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A folder fixed per job and input, for state a rerun must find again."""
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_dir(spark, f"{job}/{tag}", fresh=False)
+
+
 def time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
