@@ -16,8 +16,9 @@ from pyspark.sql.window import Window
 from eventide.functions import recordio
 from eventide.functions.time import format_in_zone, iso_with_offset
 from eventide.operators import event_time, joins, ranking, routing, running, windows
-from eventide.session import work_dir
+from eventide.session import stable_work_dir, work_dir
 from eventide.sources import files, tables
+from eventide.streaming import windowed
 
 # ---------------------------------------------------------------- hot items
 
@@ -561,3 +562,38 @@ def cart_buy_unmatched(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("row.line_no").alias("line_no"), "user_id", "item_id", F.col("row.ts").alias("ts"))
     files.write_routed(out, "side", out_dir or work_dir(spark, "unmatched"))
     return out
+
+
+# ------------------------------------------------------------- streams
+
+def behavior_stream(spark: SparkSession, folder: str, glob: str = "user_behavior.parquet",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Behaviour files of ``folder`` as a stream with an ``event_time`` column."""
+    reader = spark.readStream.schema(tables.SCHEMAS["user_behavior"]).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _event_time(reader.parquet(folder))
+
+
+ITEM_WINDOW_COUNTS_STREAM_SQL = """
+WITH b AS (SELECT item_id, ts - ((ts % 3600) + 3600) % 3600 AS ws FROM user_behavior)
+SELECT item_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3600) AS window_end, count(*) AS events
+FROM b GROUP BY item_id, ws
+HAVING ws + 3600 <= (SELECT max(ts) - 300 FROM user_behavior)
+"""
+
+
+def item_window_counts_stream(spark: SparkSession, data_dir: str, size: str = "1 hour",
+                              delay: str = "5 minutes", work: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows per item and tumbling window from a stream, each window emitted once it closes.
+
+    Spark's watermark trails the newest event time by ``delay``; a window
+    is emitted when the watermark reaches its end, and rows arriving behind
+    the watermark are dropped.  Returns every window emitted so far;
+    calling again resumes the stream from its checkpoint.
+    """
+    base = work or stable_work_dir(spark, "item_window_counts_stream", data_dir)
+    stream = behavior_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    counts = windowed.window_counts(stream, ["item_id"], "event_time", size, delay=delay)
+    return windowed.run_append(spark, counts, f"{base}/rows", f"{base}/checkpoint")
