@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from eventide.functions import recordio
 from eventide.functions.time import format_in_zone, iso_with_offset
-from eventide.operators import event_time, joins, ranking, routing, running, windows
+from eventide.operators import custom, event_time, joins, ranking, routing, running, windows
 from eventide.session import stable_work_dir, work_dir
 from eventide.sources import files, tables
 from eventide.streaming import windowed
@@ -597,3 +597,43 @@ def item_window_counts_stream(spark: SparkSession, data_dir: str, size: str = "1
     stream = behavior_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
     counts = windowed.window_counts(stream, ["item_id"], "event_time", size, delay=delay)
     return windowed.run_append(spark, counts, f"{base}/rows", f"{base}/checkpoint")
+
+
+class CartBuyMatcher(custom.KeyedProcessor):
+    """One waiting row per (user, item): a row of the other side consumes it.
+
+    A row of the same side replaces the waiting row, which is then never
+    matched.  Emits ``(user_id, item_id, cart_line_no, buy_line_no,
+    cart_ts, buy_ts)`` per pair.
+    """
+
+    def process(self, key, row, ctx):
+        waiting = ctx.state.get("waiting")
+        if waiting is not None and waiting[0] != row.behavior:
+            ctx.state.pop("waiting")
+            cart, buy = (waiting[1:], (row.line_no, row.ts)) if waiting[0] == "cart" else \
+                ((row.line_no, row.ts), waiting[1:])
+            yield (key[0], key[1], cart[0], buy[0], cart[1], buy[1])
+        else:
+            ctx.state["waiting"] = (row.behavior, row.line_no, row.ts)
+
+
+PAIR_SCHEMA = ("user_id BIGINT, item_id BIGINT, cart_line_no BIGINT, buy_line_no BIGINT, "
+               "cart_ts BIGINT, buy_ts BIGINT")
+
+
+def cart_buy_pair_match_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cart/buy pair matching on a stream, the waiting row of each key in Spark's state.
+
+    Rows of a key are taken in ``line_no`` (arrival) order within each
+    micro-batch, and files must arrive in that order.  State holds at most
+    one row per key and survives restarts with the checkpoint.
+    """
+    base = work or stable_work_dir(spark, "cart_buy_pair_match_stream", data_dir)
+    stream = behavior_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    sides = stream.where(F.col("behavior").isin("cart", "buy")).select(
+        "user_id", "item_id", "line_no", "ts", "behavior")
+    pairs = custom.process_keyed_stream(sides, ["user_id", "item_id"], "line_no", CartBuyMatcher(),
+                                        PAIR_SCHEMA, timers=False)
+    return windowed.run_append(spark, pairs, f"{base}/rows", f"{base}/checkpoint")

@@ -4,6 +4,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import custom
 from eventide.plans import behavior
 from eventide.sources import tables
 from eventide.streaming import windowed
@@ -63,3 +64,35 @@ def test_session_counts_stream_matches_batch_sessions_when_nothing_is_late(spark
     # Sessions end at the last row plus the gap; the last one is still open
     # when the input ends (its end is past the watermark).
     assert sorted((r.user_id, r.events) for r in got.collect()) == [(1, 1), (1, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_pair_match_stream_matches_the_batch_rule(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    got = behavior.cart_buy_pair_match_stream(spark, data_dir, work=str(tmp_path / "w"))
+    assert_same(got, data_dir, behavior.CART_BUY_PAIR_MATCH_SQL)
+
+
+def test_pair_match_stream_survives_a_restart(spark, sf001, tmp_path):
+    src = str(tmp_path / "ranges")
+    tables.user_behavior(spark, sf001).repartitionByRange(4, "line_no").write.parquet(src)
+    files = [os.path.join(src, p) for p in sorted(os.listdir(src)) if p.endswith(".parquet")]
+    source = tmp_path / "source"
+    source.mkdir()
+    work = str(tmp_path / "w")
+
+    def run(upto):
+        for i, path in enumerate(files[:upto]):
+            target = source / f"user_behavior-{i:03d}.parquet"
+            if not target.exists():
+                shutil.copy(path, target)
+                os.utime(target, (1_000_000 + i, 1_000_000 + i))
+        stream = behavior.behavior_stream(spark, str(source), glob="user_behavior-*", max_files_per_trigger=1)
+        sides = stream.where(F.col("behavior").isin("cart", "buy")).select(
+            "user_id", "item_id", "line_no", "ts", "behavior")
+        pairs = custom.process_keyed_stream(sides, ["user_id", "item_id"], "line_no", behavior.CartBuyMatcher(),
+                                            behavior.PAIR_SCHEMA, timers=False)
+        return windowed.run_append(spark, pairs, f"{work}/rows", f"{work}/checkpoint")
+
+    run(1)
+    assert_same(run(len(files)), sf001, behavior.CART_BUY_PAIR_MATCH_SQL)
