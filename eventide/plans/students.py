@@ -77,9 +77,9 @@ def roster_course_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_add = true``.
     """
     a, b = _lists(spark, data_dir)
-    a.createOrReplaceTempView("eventide_roster_a")
-    b.createOrReplaceTempView("eventide_roster_b")
-    tables.course_scores(spark, data_dir).createOrReplaceTempView("eventide_course_scores")
+    catalog.register_view(a, "eventide_roster_a")
+    catalog.register_view(b, "eventide_roster_b")
+    catalog.register_view(tables.course_scores(spark, data_dir), "eventide_course_scores")
     return spark.sql("""
         SELECT true AS is_add, u.student_id, u.name, s.score_id, s.course, s.score
         FROM (SELECT student_id, name FROM eventide_roster_a

@@ -30,6 +30,13 @@ def declare_table(spark: SparkSession, name: str, columns_ddl: str, fmt: str, lo
               f"LOCATION '{location}'")
 
 
+def register_view(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Name ``df`` for SQL, optionally renaming its columns by position first."""
+    named = df.toDF(*columns) if columns else df
+    named.createOrReplaceTempView(_check_name(name))
+    return named
+
+
 def insert_by_position(df: DataFrame, name: str) -> None:
     """Append ``df`` to table ``name``, matching columns by position, not name."""
     df.write.insertInto(_check_name(name), overwrite=False)

@@ -37,3 +37,11 @@ def test_warehouse_append_keeps_earlier_rows(spark, sf001, tmp_path):
 def test_operation_snapshot_pushes_filters_to_the_scan(spark, sf001):
     plan = st.operation_snapshot(spark, sf001, org_id="7")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "start_dt" in plan and "org_id" in plan
+
+
+def test_register_view_renames_by_position(spark):
+    from eventide.sources import catalog
+    df = spark.createDataFrame([(1, "x"), (2, "y")], "a INT, b STRING")
+    catalog.register_view(df, "positional_view", ["id", "label"])
+    assert [tuple(r) for r in spark.sql("SELECT label, id FROM positional_view ORDER BY id").collect()] \
+        == [("x", 1), ("y", 2)]
