@@ -599,6 +599,32 @@ def item_window_counts_stream(spark: SparkSession, data_dir: str, size: str = "1
     return windowed.run_append(spark, counts, f"{base}/rows", f"{base}/checkpoint")
 
 
+# A session is emitted once the watermark reaches its end as Spark keeps
+# it, one microsecond after the reported end; hence the strict comparison.
+USER_SESSIONS_STREAM_SQL = f"""
+SELECT * FROM ({SESSION_WINDOWS_SQL})
+WHERE epoch_us(session_end) < (SELECT (max(ts) - 300) * 1000000 FROM user_behavior)
+"""
+
+
+def user_sessions_stream(spark: SparkSession, data_dir: str, gap: str = "30 minutes",
+                         delay: str = "5 minutes", work: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's sessions from a stream, each emitted once the watermark passes its end.
+
+    Same sessions as :func:`session_windows` (rows at most ``gap`` apart
+    merge); sessions still open when the input ends wait for more input.
+    Distinct items are counted from the set of item ids, since distinct
+    aggregates are not available on streams.
+    """
+    base = work or stable_work_dir(spark, "user_sessions_stream", data_dir)
+    stream = behavior_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    sessions = windowed.session_counts(stream, ["user_id"], "event_time", gap, delay=delay,
+                                       aggs={"__items": F.collect_set("item_id")})
+    sessions = sessions.withColumn("items", F.size("__items").cast("bigint")).drop("__items")
+    return windowed.run_append(spark, sessions, f"{base}/rows", f"{base}/checkpoint")
+
+
 class CartBuyMatcher(custom.KeyedProcessor):
     """One waiting row per (user, item): a row of the other side consumes it.
 

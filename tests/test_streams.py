@@ -96,3 +96,10 @@ def test_pair_match_stream_survives_a_restart(spark, sf001, tmp_path):
 
     run(1)
     assert_same(run(len(files)), sf001, behavior.CART_BUY_PAIR_MATCH_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_sessions_stream_emits_closed_sessions(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    got = behavior.user_sessions_stream(spark, data_dir, work=str(tmp_path / "w"))
+    assert_same(got, data_dir, behavior.USER_SESSIONS_STREAM_SQL)
