@@ -103,3 +103,16 @@ def test_sessions_stream_emits_closed_sessions(spark, request, which, tmp_path):
     data_dir = request.getfixturevalue(which)
     got = behavior.user_sessions_stream(spark, data_dir, work=str(tmp_path / "w"))
     assert_same(got, data_dir, behavior.USER_SESSIONS_STREAM_SQL)
+
+
+def test_sessions_stream_merges_rows_exactly_one_gap_apart(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 0), (1, 1800), (1, 3601), (2, 90000)], "user_id BIGINT, ts BIGINT")
+    src = str(tmp_path / "src")
+    rows.write.parquet(src)
+    stream = (spark.readStream.schema(rows.schema).parquet(src)
+              .withColumn("event_time", F.timestamp_seconds("ts")))
+    sessions = windowed.session_counts(stream, ["user_id"], "event_time", "30 minutes")
+    got = windowed.run_append(spark, sessions, str(tmp_path / "out"), str(tmp_path / "cp"))
+    spans = sorted((r.user_id, r.events, int(r.session_end.timestamp() - r.session_start.timestamp()))
+                   for r in got.collect())
+    assert spans == [(1, 1, 1800), (1, 2, 3600)]
