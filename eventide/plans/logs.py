@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import format_in_zone
+from eventide.operators import ranking
 from eventide.session import stable_work_dir
 from eventide.sources import message_log, tables
 from eventide.streaming import log_ingest
@@ -114,3 +116,25 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     if flush:
         job.flush()
     return job.result()
+
+
+HOT_ITEMS_REPORT_STREAM_SQL = f"""
+WITH r AS ({HOT_ITEMS_STREAM_SQL})
+SELECT window_end,
+       repeat('=', 36) || chr(10) || 'time: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || rank || ':  item=' || item_id || '  views=' || view_count || chr(10), '' ORDER BY rank)
+       || repeat('=', 36) || chr(10) || chr(10) AS report
+FROM r GROUP BY window_end
+"""
+
+
+def hot_items_report_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The text report of every window the hot-items stream has closed, one per window.
+
+    The stream emits each window's ranking once, also across restarts, so
+    each report appears once.
+    """
+    ranked = hot_items_stream(spark, data_dir, work=work, max_files_per_trigger=max_files_per_trigger)
+    text = format_in_zone(spark, F.col("window_end"), "yyyy-MM-dd HH:mm:ss.S", "UTC")
+    return ranking.ranking_report(ranked, text)

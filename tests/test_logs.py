@@ -16,6 +16,7 @@ CASES = [
     (logs.behavior_log_from_offsets, logs.BEHAVIOR_LOG_FROM_OFFSETS_SQL),
     (logs.behavior_log_ingest, logs.BEHAVIOR_LOG_INGEST_SQL),
     (logs.hot_items_stream, logs.HOT_ITEMS_STREAM_SQL),
+    (logs.hot_items_report_stream, logs.HOT_ITEMS_REPORT_STREAM_SQL),
 ]
 
 
