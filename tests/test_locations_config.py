@@ -25,3 +25,10 @@ def test_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[x[0].__name__ for x in CASES])
 def test_matches_sql_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_config_asof_stream_matches_the_batch_lookup(spark, request, which, tmp_path):
+    data_dir = request.getfixturevalue(which)
+    got = c.category_config_asof_stream(spark, data_dir, work=str(tmp_path / "w"))
+    assert_same(got, data_dir, c.CATEGORY_CONFIG_ASOF_SQL)
