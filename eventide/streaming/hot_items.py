@@ -64,7 +64,16 @@ class HotItemsStream:
         return row["m"] - self.lag_us
 
     def _ranked(self, upto, lo_us, hi_us) -> DataFrame:
-        counts = ranking.windows_from_panes(self._panes(upto), "item_id", self.size, self.slide, "view_count")
+        # Windows ending in (lo, hi] hold only panes starting in
+        # (lo - size, hi - slide]; filtering the panes first keeps a batch's
+        # work to the windows it closes (the filter reaches the Parquet scan,
+        # whose row-group statistics skip old panes) instead of all history.
+        panes = self._panes(upto)
+        if lo_us is not None:
+            panes = panes.where(F.col("__pane") > F.lit(lo_us - micros(self.size)))
+        if hi_us is not None:
+            panes = panes.where(F.col("__pane") <= F.lit(hi_us - micros(self.slide)))
+        counts = ranking.windows_from_panes(panes, "item_id", self.size, self.slide, "view_count")
         if lo_us is not None:
             counts = counts.where(F.col("__end_us") > F.lit(lo_us))
         if hi_us is not None:
