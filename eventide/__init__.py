@@ -1,7 +1,7 @@
 """eventide: event analytics on Spark DataFrames and Structured Streaming.
 
 The library turns behaviour logs, message-log records, text lines and
-small reference tables into keyed running aggregates, event-time windows,
+small lookup tables into keyed running aggregates, event-time windows,
 windowed top-N rankings, window and as-of joins, two-stream matching,
 late-data handling, inactivity alerts and changelogs.
 

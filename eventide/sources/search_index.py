@@ -5,7 +5,7 @@ fields are left out of the document.  Reading returns every document of an
 index projected onto a declared schema: field names match
 case-insensitively, and a field missing from a document is null.
 
-Two transports share that contract:
+Two transports share that behaviour:
 
 * ``host`` of the form ``http://...`` or ``https://...`` talks to an
   Elasticsearch-compatible REST endpoint: the bulk API for writes and a
