@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.functions.durations import micros
+from eventide.operators import running
 from eventide.operators.windows import sliding, tumbling
 
 # Largest number of rows a dimension table may have to be broadcast.
@@ -101,7 +102,8 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, r
     return ls.join(rs, [key, "session_start_us"], "inner")
 
 
-def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str) -> DataFrame:
+def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str,
+               chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One-to-one matching of left and right rows per key in ``seq`` order.
 
     A key holds at most one waiting row.  An arriving row consumes the
@@ -109,7 +111,14 @@ def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str) ->
     waiting row of its own side.  Equivalently: cut each key's rows into
     runs, a new run starting wherever a row has the same side as the row
     before it; inside a run sides alternate and positions (1, 2), (3, 4),
-    ... pair up; a run's odd last row waits.
+    ... pair up; a run's odd last row waits.  Since sides alternate, a row
+    opens a pair exactly when its side is its run's first side and the
+    next row has the other side.
+
+    ``seq`` must be a dense rising integer (it is cut into chunks of
+    ``chunk_rows``).  The previous and next rows and each run's first side
+    come from chunked scans (:mod:`eventide.operators.running`), so a key
+    holding a large share of the rows still runs in many tasks.
 
     Both inputs carry ``keys``, ``seq`` and a struct column ``__row``.
     Returns ``(pairs, waiting)``: pairs have ``keys, left, right``; waiting
@@ -117,21 +126,18 @@ def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str) ->
     """
     tagged = (left.select(*keys, F.col(seq).alias("__seq"), F.lit("left").alias("__side"), "__row")
               .unionByName(right.select(*keys, F.col(seq).alias("__seq"), F.lit("right").alias("__side"), "__row")))
-    w = Window.partitionBy(*keys).orderBy("__seq")
-    new_run = F.coalesce(F.col("__side") == F.lag("__side").over(w), F.lit(True))
-    d = tagged.withColumn("__new", new_run.cast("int"))
-    d = d.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy(*keys, "__run").orderBy("__seq")
-    d = (d.withColumn("__pos", F.row_number().over(wr))
-          .withColumn("__next_side", F.lead("__side").over(wr))
-          .withColumn("__next_row", F.lead("__row").over(wr))
-          .withColumn("__is_last", F.lead("__seq").over(w).isNull()))
-    firsts = d.where((F.col("__pos") % 2 == 1) & F.col("__next_side").isNotNull())
+    chunk = running.chunk_of(F.col("__seq"), chunk_rows)
+    d = running.neighbors(tagged, keys, "__seq", chunk, ["__side", "__row"])
+    starts_run = F.coalesce(F.col("__side") == F.col("__prev.__side"), F.lit(True))
+    d = running.prefix_aggregate(d, keys, [F.col("__seq")], chunk, {
+        "__run_first": ("max", F.when(starts_run, F.struct(F.col("__seq"), F.col("__side"))))})
+    opens = F.col("__side") == F.col("__run_first.__side")
+    firsts = d.where(opens & F.col("__next").isNotNull() & (F.col("__next.__side") != F.col("__side")))
     pairs = firsts.select(
         *keys,
-        F.when(F.col("__side") == "left", F.col("__row")).otherwise(F.col("__next_row")).alias("left"),
-        F.when(F.col("__side") == "left", F.col("__next_row")).otherwise(F.col("__row")).alias("right"))
-    waiting = (d.where(F.col("__is_last") & (F.col("__pos") % 2 == 1))
+        F.when(F.col("__side") == "left", F.col("__row")).otherwise(F.col("__next.__row")).alias("left"),
+        F.when(F.col("__side") == "left", F.col("__next.__row")).otherwise(F.col("__row")).alias("right"))
+    waiting = (d.where(F.col("__next").isNull() & opens)
                 .select(*keys, F.col("__side").alias("side"), F.col("__row").alias("row")))
     return pairs, waiting
 

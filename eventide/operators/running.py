@@ -81,6 +81,33 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], chunk:
     return out.drop("__chunk", *vals.values(), *[f"__c_{v}" for v in vals.values()])
 
 
+def neighbors(df: DataFrame, keys: list[str], seq: str, chunk: Column, cols: list[str],
+              prev: str = "__prev", nxt: str = "__next") -> DataFrame:
+    """Add the previous and next row of the same key in ``seq`` order.
+
+    ``prev`` and ``nxt`` are structs of ``cols`` (null at a key's first or
+    last row).  Rows are windowed per key and chunk, so a key's rows spread
+    over as many tasks as it has chunks; each chunk's first and last rows
+    take their outside neighbour from a table with one row per key and
+    chunk (its first and last rows), joined back on key and chunk (null
+    keys match null keys).
+    """
+    part = keys + ["__chunk"]
+    d = df.withColumn("__chunk", chunk)
+    packed = F.struct(*[F.col(c) for c in cols])
+    w = Window.partitionBy(*part).orderBy(seq)
+    d = d.withColumn("__lp", F.lag(packed).over(w)).withColumn("__ln", F.lead(packed).over(w))
+    edges = d.groupBy(*part).agg(F.max_by(packed, F.col(seq)).alias("__last"),
+                                 F.min_by(packed, F.col(seq)).alias("__first"))
+    wc = Window.partitionBy(*keys).orderBy("__chunk")
+    edges = edges.select(*[F.col(c).alias(f"__e_{c}") for c in part],
+                         F.lag("__last").over(wc).alias("__cp"), F.lead("__first").over(wc).alias("__cn"))
+    cond = [d[c].eqNullSafe(edges[f"__e_{c}"]) for c in part]
+    out = d.join(edges, cond, "left")
+    return (out.withColumn(prev, F.coalesce("__lp", "__cp")).withColumn(nxt, F.coalesce("__ln", "__cn"))
+               .drop("__lp", "__ln", "__cp", "__cn", "__chunk", *[f"__e_{c}" for c in part]))
+
+
 def chunk_of(seq: Column, rows: int = DEFAULT_CHUNK_ROWS) -> Column:
     """A chunk id for a dense, rising integer order column such as ``line_no``."""
     return F.floor(seq / F.lit(rows)).cast("bigint")

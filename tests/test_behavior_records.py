@@ -45,3 +45,23 @@ CHUNKED = [
 def test_small_chunks_give_the_same_result(spark, sf001, fn, sql):
     # Many small chunks exercise the carry-in between chunks.
     assert_same(fn(spark, sf001, chunk_rows=1000), sf001, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_pair_match_with_tiny_chunks(spark, request, which):
+    from pyspark.sql import functions as F
+    from eventide.operators import joins
+    from eventide.sources import tables
+    data_dir = request.getfixturevalue(which)
+    d = tables.user_behavior(spark, data_dir)
+    row = F.struct("line_no", "ts")
+    carts = d.where(F.col("behavior") == "cart").withColumn("__row", row)
+    buys = d.where(F.col("behavior") == "buy").withColumn("__row", row)
+    pairs, waiting = joins.pair_match(carts, buys, ["user_id", "item_id"], "line_no", chunk_rows=7)
+    got = pairs.select("user_id", "item_id", F.col("left.line_no").alias("cart_line_no"),
+                       F.col("right.line_no").alias("buy_line_no"), F.col("left.ts").alias("cart_ts"),
+                       F.col("right.ts").alias("buy_ts"))
+    assert_same(got, data_dir, b.CART_BUY_PAIR_MATCH_SQL)
+    left = waiting.select(F.when(F.col("side") == "left", F.lit("cart")).otherwise(F.lit("buy")).alias("side"),
+                          F.col("row.line_no").alias("line_no"), "user_id", "item_id", F.col("row.ts").alias("ts"))
+    assert_same(left, data_dir, b.CART_BUY_UNMATCHED_SQL)
