@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.functions.durations import micros
+from eventide.operators import running
 
 
 def _col(c) -> Column:
@@ -89,18 +90,53 @@ def session_windows(df: DataFrame, keys: list[str], time_col, gap,
                   .drop("__t", "__new", "__sid"))
 
 
+# Event time covered by one chunk of the session scans.
+SESSION_CHUNK_US = 86_400_000_000
+
+
+def session_ids(df: DataFrame, keys: list[str], t_us: Column, reach_us: Column,
+                chunk_us: int = SESSION_CHUNK_US) -> DataFrame:
+    """Add ``__t`` and ``__sid``, each key's session number, to every row.
+
+    A row covers ``[t, reach]``; a row whose time is later than the reach
+    of every earlier row of its key opens a session (rows exactly at the
+    reach join it).  The work runs on the distinct ``(key, time)`` pairs,
+    so tied rows always share a session, and both scans (the reach before
+    each time and the running count of openings) are chunked by event
+    time: a key holding a large share of the rows spreads over as many
+    tasks as it has days of data.  Keys must not be null.
+    """
+    d = df.withColumn("__t", t_us).withColumn("__reach", reach_us)
+    times = d.groupBy(*keys, "__t").agg(F.max("__reach").alias("__reach"))
+    chunk = F.floor(F.col("__t") / F.lit(chunk_us)).cast("bigint")
+    times = running.prefix_aggregate(times, keys, [F.col("__t")], chunk,
+                                     {"__before": ("max", F.col("__reach"))}, inclusive=False)
+    opens = (F.col("__before").isNull() | (F.col("__t") > F.col("__before"))).cast("bigint")
+    times = running.prefix_aggregate(times.withColumn("__open", opens), keys, [F.col("__t")], chunk,
+                                     {"__sid": ("sum", F.col("__open"))})
+    return d.drop("__reach").join(times.select(*keys, "__t", "__sid"), [*keys, "__t"])
+
+
 def session_summary(df: DataFrame, keys: list[str], time_col, gap,
-                    aggs: dict[str, Column]) -> DataFrame:
+                    aggs: dict[str, Column], chunk_us: int = SESSION_CHUNK_US) -> DataFrame:
     """One row per key and session with the named ``aggs``.
 
-    Uses Spark's ``session_window``: rows whose gap is at most ``gap`` merge
-    (rows exactly one gap apart merge).  ``gap`` may be a column, giving
-    each row its own gap (dynamic sessions): a row covers ``[t, t + gap)``
-    and rows whose covered ranges overlap or touch share a session.
+    Rows of a key whose times are at most ``gap`` apart share a session
+    (rows exactly one gap apart merge); a session runs from its first time
+    to its last time plus ``gap``.  ``gap`` is a duration, or a column of
+    microseconds giving each row its own gap (dynamic sessions): a row
+    covers ``[t, t + gap]``, a row inside an earlier row's cover joins its
+    session, and the session ends at the largest ``t + gap``.  Sessions
+    come from :func:`session_ids`, so a hot key runs in many tasks, and
+    the per-session aggregation combines inside each task before the
+    shuffle.
     """
-    gap_arg = gap if isinstance(gap, Column) else f"{micros(gap)} microseconds"
-    sw = F.session_window(_col(time_col), gap_arg)
-    return (df.groupBy(*keys, sw.alias("__s"))
-              .agg(*[c.alias(n) for n, c in aggs.items()])
-              .select(*keys, F.col("__s.start").alias("session_start"),
-                      F.col("__s.end").alias("session_end"), *aggs.keys()))
+    gap_us = gap if isinstance(gap, Column) else F.lit(micros(gap))
+    t = F.unix_micros(_col(time_col))
+    d = df.withColumn("__gap", gap_us.cast("bigint"))
+    tagged = session_ids(d, keys, t, t + F.col("__gap"), chunk_us)
+    out = tagged.groupBy(*keys, "__sid").agg(
+        F.min("__t").alias("__start"), F.max(F.col("__t") + F.col("__gap")).alias("__end"),
+        *[c.alias(n) for n, c in aggs.items()])
+    return out.select(*keys, F.timestamp_micros("__start").alias("session_start"),
+                      F.timestamp_micros("__end").alias("session_end"), *aggs.keys())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventide.functions import recordio
+from eventide.functions.durations import micros
 from eventide.functions.time import format_in_zone, iso_with_offset
 from eventide.operators import custom, event_time, joins, ranking, routing, running, windows
 from eventide.session import stable_work_dir, work_dir
@@ -163,8 +164,8 @@ def dynamic_session_windows(spark: SparkSession, data_dir: str, view_gap="10 min
                             other_gap="60 minutes") -> DataFrame:
     """Sessions whose inactivity gap depends on each row's behaviour."""
     d = _event_time(tables.user_behavior(spark, data_dir))
-    gap = (F.when(F.col("behavior") == "pv", F.lit(view_gap))
-            .otherwise(F.lit(other_gap)))
+    gap = (F.when(F.col("behavior") == "pv", F.lit(micros(view_gap)))
+            .otherwise(F.lit(micros(other_gap))))
     return windows.session_summary(d, ["user_id"], "event_time", gap, {"events": F.count(F.lit(1))})
 
 

@@ -24,3 +24,16 @@ def test_matches_sql(spark, sf001, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_sessions_with_small_chunks(spark, request, which):
+    from pyspark.sql import functions as F
+    from eventide.operators import windows
+    from eventide.sources import tables
+    data_dir = request.getfixturevalue(which)
+    d = tables.user_behavior(spark, data_dir).withColumn("event_time", F.timestamp_seconds("ts"))
+    got = windows.session_summary(d, ["user_id"], "event_time", "30 minutes",
+                                  {"events": F.count(F.lit(1)), "items": F.countDistinct("item_id")},
+                                  chunk_us=600_000_000)
+    assert_same(got, data_dir, b.SESSION_WINDOWS_SQL)
