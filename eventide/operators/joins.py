@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from eventide.functions.durations import micros
 from eventide.operators import running
-from eventide.operators.windows import sliding, tumbling
+from eventide.operators.windows import session_ids, sliding, tumbling
 
 # Largest number of rows a dimension table may have to be broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -71,16 +71,14 @@ def sessionize(df: DataFrame, keys: list[str], time_us: Column, gap,
                start: str = "session_start_us") -> DataFrame:
     """Tag each row with the start (microseconds) of its key's session.
 
-    Rows are sorted per key by time; consecutive rows at most ``gap`` apart
-    share a session.
+    Consecutive rows of a key at most ``gap`` apart share a session.  The
+    sessions come from :func:`eventide.operators.windows.session_ids`
+    (chunked scans over distinct times), so a hot key runs in many tasks.
     """
     gap_us = micros(gap)
-    d = df.withColumn("__t", time_us)
-    w = Window.partitionBy(*keys).orderBy("__t")
-    new = F.coalesce((F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us)), F.lit(True))
-    d = d.withColumn("__start", F.when(new, F.col("__t")))
-    d = d.withColumn(start, F.max("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return d.drop("__t", "__start")
+    t = time_us
+    tagged = session_ids(df, keys, t, t + F.lit(gap_us))
+    return tagged.withColumnRenamed("__sstart", start).drop("__t", "__sid")
 
 
 def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, right_us: Column,

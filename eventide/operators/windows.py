@@ -96,7 +96,7 @@ SESSION_CHUNK_US = 86_400_000_000
 
 def session_ids(df: DataFrame, keys: list[str], t_us: Column, reach_us: Column,
                 chunk_us: int = SESSION_CHUNK_US) -> DataFrame:
-    """Add ``__t`` and ``__sid``, each key's session number, to every row.
+    """Add ``__t``, ``__sid`` (each key's session number) and ``__sstart`` to every row.
 
     A row covers ``[t, reach]``; a row whose time is later than the reach
     of every earlier row of its key opens a session (rows exactly at the
@@ -112,9 +112,10 @@ def session_ids(df: DataFrame, keys: list[str], t_us: Column, reach_us: Column,
     times = running.prefix_aggregate(times, keys, [F.col("__t")], chunk,
                                      {"__before": ("max", F.col("__reach"))}, inclusive=False)
     opens = (F.col("__before").isNull() | (F.col("__t") > F.col("__before"))).cast("bigint")
-    times = running.prefix_aggregate(times.withColumn("__open", opens), keys, [F.col("__t")], chunk,
-                                     {"__sid": ("sum", F.col("__open"))})
-    return d.drop("__reach").join(times.select(*keys, "__t", "__sid"), [*keys, "__t"])
+    times = running.prefix_aggregate(times.withColumn("__open", opens), keys, [F.col("__t")], chunk, {
+        "__sid": ("sum", F.col("__open")),
+        "__sstart": ("max", F.when(F.col("__open") == 1, F.col("__t")))})
+    return d.drop("__reach").join(times.select(*keys, "__t", "__sid", "__sstart"), [*keys, "__t"])
 
 
 def session_summary(df: DataFrame, keys: list[str], time_col, gap,
