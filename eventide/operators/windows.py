@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from eventide.functions.durations import micros
 from eventide.operators import running
@@ -73,21 +72,18 @@ def session_windows(df: DataFrame, keys: list[str], time_col, gap,
                     start: str = "session_start", end: str = "session_end") -> DataFrame:
     """Tag each row with its session: rows of a key at most ``gap`` apart merge.
 
-    Built as gaps-and-islands: a row opens a session when the key's
-    previous row (by time) is more than ``gap`` earlier.  Rows exactly
-    ``gap`` apart share a session; a session ends at its last time + gap.
+    Rows exactly ``gap`` apart share a session; a session ends at its last
+    time + gap.  Sessions come from :func:`session_ids`; each session's
+    last time is one aggregate row per session, joined back.
     """
     gap_us = micros(gap)
     t = F.unix_micros(_col(time_col))
-    w = Window.partitionBy(*keys).orderBy(t)
-    tagged = (df.withColumn("__t", t)
-                .withColumn("__new", F.coalesce(
-                    (F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us)).cast("int"), F.lit(1)))
-                .withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    ws = Window.partitionBy(*keys, "__sid")
-    return (tagged.withColumn(start, F.timestamp_micros(F.min("__t").over(ws)))
-                  .withColumn(end, F.timestamp_micros(F.max("__t").over(ws) + F.lit(gap_us)))
-                  .drop("__t", "__new", "__sid"))
+    tagged = session_ids(df, keys, t, t + F.lit(gap_us))
+    last = tagged.groupBy(*keys, "__sid").agg(F.max("__t").alias("__last"))
+    return (tagged.join(last, [*keys, "__sid"])
+                  .withColumn(start, F.timestamp_micros("__sstart"))
+                  .withColumn(end, F.timestamp_micros(F.col("__last") + F.lit(gap_us)))
+                  .drop("__t", "__sid", "__sstart", "__last"))
 
 
 # Event time covered by one chunk of the session scans.

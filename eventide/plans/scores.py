@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from eventide.functions.durations import micros
 from eventide.operators import iterate, running, windows
 from eventide.session import stable_work_dir
 from eventide.sources import tables
@@ -151,19 +152,22 @@ FROM p GROUP BY student_id, run, (pos - 1) // 2 HAVING count(*) = 2
 """
 
 
-def count_window_avg_ttl(spark: SparkSession, data_dir: str, size: int = 2, ttl="1 day") -> DataFrame:
+def count_window_avg_ttl(spark: SparkSession, data_dir: str, size: int = 2, ttl="1 day",
+                         chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Pairwise averages where a pending partial group expires after ``ttl`` idle.
 
     A pending group is always the key's latest rows, so it expires exactly
     where two consecutive rows are at least ``ttl`` apart: the key's rows
     are cut into runs there and grouped by position inside each run.
     """
-    from eventide.functions.durations import micros
     d = _scored(spark, data_dir).withColumn("__t", F.unix_micros("recorded_at"))
-    w = Window.partitionBy("student_id").orderBy("score_id")
-    brk = F.coalesce((F.col("__t") - F.lag("__t").over(w) >= F.lit(micros(ttl))).cast("int"), F.lit(1))
-    d = d.withColumn("__run", F.sum(brk).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    d = d.withColumn("__pos", F.row_number().over(Window.partitionBy("student_id", "__run").orderBy("score_id")))
+    # Previous row, run number and position in the run all come from
+    # chunked scans, so a student with a huge share of rows spreads out.
+    d = running.neighbors(d, ["student_id"], "score_id", _chunk(chunk_rows), ["__t"])
+    brk = F.coalesce((F.col("__t") - F.col("__prev.__t") >= F.lit(micros(ttl))).cast("bigint"), F.lit(1).cast("bigint"))
+    d = running.prefix_aggregate(d, ["student_id"], [F.col("score_id")], _chunk(chunk_rows),
+                                 {"__run": ("sum", brk)})
+    d = running.running_count(d, ["student_id", "__run"], [F.col("score_id")], _chunk(chunk_rows), "__pos")
     g = (d.groupBy("student_id", "__run", ((F.col("__pos") - 1) / size).cast("bigint").alias("__g"))
           .agg(F.count(F.lit(1)).alias("__c"), F.sum("score").alias("__s"), F.max("score_id").alias("last_score_id")))
     return (g.where(F.col("__c") == size)

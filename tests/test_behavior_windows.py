@@ -37,3 +37,14 @@ def test_sessions_with_small_chunks(spark, request, which):
                                   {"events": F.count(F.lit(1)), "items": F.countDistinct("item_id")},
                                   chunk_us=600_000_000)
     assert_same(got, data_dir, b.SESSION_WINDOWS_SQL)
+
+
+def test_session_tagging_matches_the_summary(spark, sf001):
+    from pyspark.sql import functions as F
+    from eventide.operators import windows
+    from eventide.sources import tables
+    d = tables.user_behavior(spark, sf001).withColumn("event_time", F.timestamp_seconds("ts"))
+    tagged = windows.session_windows(d, ["user_id"], "event_time", "30 minutes")
+    per_session = tagged.groupBy("user_id", "session_start", "session_end").agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("item_id").alias("items"))
+    assert_same(per_session, sf001, b.SESSION_WINDOWS_SQL)

@@ -85,3 +85,7 @@ def test_running_avg_survives_a_restart(spark, sf001, tmp_path, stop_after):
     feed(stop_after)                 # stop after some batches
     got = feed(len(files))           # restart from the checkpoint with the rest
     assert_same(got, sf001, s.RUNNING_AVG_RESUMABLE_SQL)
+
+
+def test_count_window_avg_ttl_with_tiny_chunks(spark, sf001):
+    assert_same(s.count_window_avg_ttl(spark, sf001, chunk_rows=5), sf001, s.COUNT_WINDOW_AVG_TTL_SQL)
