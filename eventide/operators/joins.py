@@ -68,21 +68,29 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_us: Column,
 
 
 def sessionize(df: DataFrame, keys: list[str], time_us: Column, gap,
-               start: str = "session_start_us") -> DataFrame:
+               start: str = "session_start_us", hot_key_rows: int = running.HOT_KEY_ROWS) -> DataFrame:
     """Tag each row with the start (microseconds) of its key's session.
 
-    Consecutive rows of a key at most ``gap`` apart share a session.  The
-    sessions come from :func:`eventide.operators.windows.session_ids`
-    (chunked scans over distinct times), so a hot key runs in many tasks.
+    Consecutive rows of a key at most ``gap`` apart share a session.  When
+    no key has more than ``hot_key_rows`` rows each key is windowed in one
+    task; otherwise the sessions come from
+    :func:`eventide.operators.windows.session_ids` (chunked scans over
+    distinct times), so a hot key runs in many tasks.
     """
     gap_us = micros(gap)
-    t = time_us
-    tagged = session_ids(df, keys, t, t + F.lit(gap_us))
+    if running.largest_key_rows(df, keys) <= hot_key_rows:
+        d = df.withColumn("__t", time_us)
+        w = Window.partitionBy(*keys).orderBy("__t")
+        new = F.coalesce((F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us)), F.lit(True))
+        d = d.withColumn("__start", F.when(new, F.col("__t")))
+        d = d.withColumn(start, F.max("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return d.drop("__t", "__start")
+    tagged = session_ids(df, keys, time_us, time_us + F.lit(gap_us))
     return tagged.withColumnRenamed("__sstart", start).drop("__t", "__sid")
 
 
 def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, right_us: Column,
-                 gap) -> DataFrame:
+                 gap, hot_key_rows: int = running.HOT_KEY_ROWS) -> DataFrame:
     """Pairs of a left and a right row of one key in the same session.
 
     Sessions are formed over both inputs together.  Both inputs must share
@@ -94,14 +102,15 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, r
                         F.col("__row").alias("__l"), F.lit(None).cast(rt).alias("__r"))
             .unionByName(right.select(F.col(key), right_us.alias("__t"), F.lit(1).alias("__side"),
                                       F.lit(None).cast(lt).alias("__l"), F.col("__row").alias("__r"))))
-    s = sessionize(both, [key], F.col("__t"), gap)
+    s = sessionize(both, [key], F.col("__t"), gap, hot_key_rows=hot_key_rows)
     ls = s.where(F.col("__side") == 0).select(key, "session_start_us", F.col("__l").alias("left"))
     rs = s.where(F.col("__side") == 1).select(key, "session_start_us", F.col("__r").alias("right"))
     return ls.join(rs, [key, "session_start_us"], "inner")
 
 
 def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str,
-               chunk_rows: int = running.DEFAULT_CHUNK_ROWS) -> DataFrame:
+               chunk_rows: int = running.DEFAULT_CHUNK_ROWS,
+               hot_key_rows: int = running.HOT_KEY_ROWS) -> DataFrame:
     """One-to-one matching of left and right rows per key in ``seq`` order.
 
     A key holds at most one waiting row.  An arriving row consumes the
@@ -113,10 +122,12 @@ def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str,
     opens a pair exactly when its side is its run's first side and the
     next row has the other side.
 
-    ``seq`` must be a dense rising integer (it is cut into chunks of
-    ``chunk_rows``).  The previous and next rows and each run's first side
-    come from chunked scans (:mod:`eventide.operators.running`), so a key
-    holding a large share of the rows still runs in many tasks.
+    When no key has more than ``hot_key_rows`` rows, each key's rows are
+    windowed in one task.  Otherwise ``seq`` (a dense rising integer) is cut
+    into chunks of ``chunk_rows`` and the previous and next rows and each
+    run's first side come from chunked scans
+    (:mod:`eventide.operators.running`), so a key holding a large share of
+    the rows still runs in many tasks.
 
     Both inputs carry ``keys``, ``seq`` and a struct column ``__row``.
     Returns ``(pairs, waiting)``: pairs have ``keys, left, right``; waiting
@@ -124,11 +135,17 @@ def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str,
     """
     tagged = (left.select(*keys, F.col(seq).alias("__seq"), F.lit("left").alias("__side"), "__row")
               .unionByName(right.select(*keys, F.col(seq).alias("__seq"), F.lit("right").alias("__side"), "__row")))
-    chunk = running.chunk_of(F.col("__seq"), chunk_rows)
-    d = running.neighbors(tagged, keys, "__seq", chunk, ["__side", "__row"])
     starts_run = F.coalesce(F.col("__side") == F.col("__prev.__side"), F.lit(True))
-    d = running.prefix_aggregate(d, keys, [F.col("__seq")], chunk, {
-        "__run_first": ("max", F.when(starts_run, F.struct(F.col("__seq"), F.col("__side"))))})
+    run_first = F.when(starts_run, F.struct(F.col("__seq"), F.col("__side")))
+    if running.largest_key_rows(tagged, keys) <= hot_key_rows:
+        w = Window.partitionBy(*keys).orderBy("__seq")
+        packed = F.struct("__side", "__row")
+        d = tagged.withColumn("__prev", F.lag(packed).over(w)).withColumn("__next", F.lead(packed).over(w))
+        d = d.withColumn("__run_first", F.max(run_first).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    else:
+        chunk = running.chunk_of(F.col("__seq"), chunk_rows)
+        d = running.neighbors(tagged, keys, "__seq", chunk, ["__side", "__row"])
+        d = running.prefix_aggregate(d, keys, [F.col("__seq")], chunk, {"__run_first": ("max", run_first)})
     opens = F.col("__side") == F.col("__run_first.__side")
     firsts = d.where(opens & F.col("__next").isNotNull() & (F.col("__next.__side") != F.col("__side")))
     pairs = firsts.select(

@@ -28,6 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_CHUNK_ROWS = 1 << 18
+# Rows one task may sort for a single key.  Operators whose plain plan keeps
+# a key in one task check the largest key first and switch to their chunked
+# plan beyond this.
+HOT_KEY_ROWS = 1 << 22
+
+
+def largest_key_rows(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest group of ``keys`` (one aggregate value to the driver)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
 def _agg(kind: str, c: Column) -> Column:

@@ -115,7 +115,8 @@ def session_ids(df: DataFrame, keys: list[str], t_us: Column, reach_us: Column,
 
 
 def session_summary(df: DataFrame, keys: list[str], time_col, gap,
-                    aggs: dict[str, Column], chunk_us: int = SESSION_CHUNK_US) -> DataFrame:
+                    aggs: dict[str, Column], chunk_us: int = SESSION_CHUNK_US,
+                    hot_key_rows: int = running.HOT_KEY_ROWS) -> DataFrame:
     """One row per key and session with the named ``aggs``.
 
     Rows of a key whose times are at most ``gap`` apart share a session
@@ -124,10 +125,20 @@ def session_summary(df: DataFrame, keys: list[str], time_col, gap,
     microseconds giving each row its own gap (dynamic sessions): a row
     covers ``[t, t + gap]``, a row inside an earlier row's cover joins its
     session, and the session ends at the largest ``t + gap``.  Sessions
-    come from :func:`session_ids`, so a hot key runs in many tasks, and
-    the per-session aggregation combines inside each task before the
-    shuffle.
+    When no key has more than ``hot_key_rows`` rows this is Spark's own
+    ``session_window`` aggregation (each key sorted in one task); beyond
+    that, sessions come from :func:`session_ids`, so a hot key runs in many
+    tasks, and the per-session aggregation combines inside each task
+    before the shuffle.
     """
+    if running.largest_key_rows(df, keys) <= hot_key_rows:
+        gap_arg = F.concat(gap.cast("string"), F.lit(" microseconds")) if isinstance(gap, Column) \
+            else f"{micros(gap)} microseconds"
+        sw = F.session_window(_col(time_col), gap_arg)
+        return (df.groupBy(*keys, sw.alias("__s"))
+                  .agg(*[c.alias(n) for n, c in aggs.items()])
+                  .select(*keys, F.col("__s.start").alias("session_start"),
+                          F.col("__s.end").alias("session_end"), *aggs.keys()))
     gap_us = gap if isinstance(gap, Column) else F.lit(micros(gap))
     t = F.unix_micros(_col(time_col))
     d = df.withColumn("__gap", gap_us.cast("bigint"))

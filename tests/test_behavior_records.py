@@ -57,7 +57,8 @@ def test_pair_match_with_tiny_chunks(spark, request, which):
     row = F.struct("line_no", "ts")
     carts = d.where(F.col("behavior") == "cart").withColumn("__row", row)
     buys = d.where(F.col("behavior") == "buy").withColumn("__row", row)
-    pairs, waiting = joins.pair_match(carts, buys, ["user_id", "item_id"], "line_no", chunk_rows=7)
+    pairs, waiting = joins.pair_match(carts, buys, ["user_id", "item_id"], "line_no", chunk_rows=7,
+                                      hot_key_rows=0)
     got = pairs.select("user_id", "item_id", F.col("left.line_no").alias("cart_line_no"),
                        F.col("right.line_no").alias("buy_line_no"), F.col("left.ts").alias("cart_ts"),
                        F.col("right.ts").alias("buy_ts"))

@@ -35,7 +35,7 @@ def test_sessions_with_small_chunks(spark, request, which):
     d = tables.user_behavior(spark, data_dir).withColumn("event_time", F.timestamp_seconds("ts"))
     got = windows.session_summary(d, ["user_id"], "event_time", "30 minutes",
                                   {"events": F.count(F.lit(1)), "items": F.countDistinct("item_id")},
-                                  chunk_us=600_000_000)
+                                  chunk_us=600_000_000, hot_key_rows=0)
     assert_same(got, data_dir, b.SESSION_WINDOWS_SQL)
 
 
@@ -48,3 +48,16 @@ def test_session_tagging_matches_the_summary(spark, sf001):
     per_session = tagged.groupBy("user_id", "session_start", "session_end").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("item_id").alias("items"))
     assert_same(per_session, sf001, b.SESSION_WINDOWS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_dynamic_sessions_on_the_chunked_plan(spark, request, which):
+    from pyspark.sql import functions as F
+    from eventide.operators import windows
+    from eventide.sources import tables
+    data_dir = request.getfixturevalue(which)
+    d = tables.user_behavior(spark, data_dir).withColumn("event_time", F.timestamp_seconds("ts"))
+    gap = F.when(F.col("behavior") == "pv", F.lit(600_000_000)).otherwise(F.lit(3_600_000_000))
+    got = windows.session_summary(d, ["user_id"], "event_time", gap, {"events": F.count(F.lit(1))},
+                                  chunk_us=900_000_000, hot_key_rows=0)
+    assert_same(got, data_dir, b.DYNAMIC_SESSION_WINDOWS_SQL)
