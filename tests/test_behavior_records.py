@@ -66,3 +66,19 @@ def test_pair_match_with_tiny_chunks(spark, request, which):
     left = waiting.select(F.when(F.col("side") == "left", F.lit("cart")).otherwise(F.lit("buy")).alias("side"),
                           F.col("row.line_no").alias("line_no"), "user_id", "item_id", F.col("row.ts").alias("ts"))
     assert_same(left, data_dir, b.CART_BUY_UNMATCHED_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_json_export_round_trips_every_record(spark, request, which, tmp_path):
+    import json
+    from eventide.sources import tables
+    data_dir = request.getfixturevalue(which)
+    out_dir = str(tmp_path / "json")
+    got = b.behavior_json_export(spark, data_dir, out_dir=out_dir)
+    fields = ["user_id", "item_id", "category_id", "behavior", "ts"]
+    want = sorted(((r.line_no, [(f, r[f]) for f in fields if r[f] is not None])
+                   for r in tables.user_behavior(spark, data_dir).collect()), key=repr)
+    parsed = sorted(((r.line_no, list(json.loads(r.json).items())) for r in got.collect()), key=repr)
+    assert parsed == want
+    written = sorted(r.value for r in spark.read.text(out_dir).collect())
+    assert written == sorted(r.json for r in got.collect())
