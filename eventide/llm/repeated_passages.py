@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.columns import map_texts
@@ -80,10 +80,6 @@ def _without_repeats(batch: pa.RecordBatch) -> tuple[None, dict]:
     return None, {"n_words": counts, "n_removed": removed, "kept_text": kept}
 
 
-def _same_document(a: DataFrame, b: DataFrame) -> Column:
-    return a["doc_id"].eqNullSafe(b["doc_id"]) & a["version"].eqNullSafe(b["version"])
-
-
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document without the words that a repeated 20-word window covers.
 
@@ -92,29 +88,33 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     whole.  Null and empty texts have no words.  Documents without an id come last.
     Rows equal in id and text are one document and get the same result.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Everything is joined by this one key, so the texts are shuffled once.  Rows may
+    # share it; the version tells them apart.
+    version = F.xxhash64("text")
+    texts = texts.select(F.coalesce("doc_id", version).alias("key"), F.col("doc_id").isNull().alias("nameless"), version.alias("version"), "text")
+
     # Whole copies need no comparison: everything in them occurs earlier.
-    ids = texts.where("text <> ''").select("doc_id", "version", F.md5("text").alias("digest"))
-    firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 AND first_id IS NOT NULL")
-    copies = ids.join(firsts, "digest").where("doc_id IS NULL OR doc_id > first_id")
-    copies = copies.select("doc_id", "version", F.lit(True).alias("copied")).distinct()
+    ids = texts.where("text <> ''").select("key", "nameless", "version", F.md5("text").alias("digest"))
+    place = F.struct("nameless", "key")
+    firsts = ids.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("latest")).where("first <> latest").drop("latest")
+    copies = ids.join(firsts, "digest").where(place > F.col("first")).groupBy("key").agg(F.collect_set("version").alias("copied_versions"))
 
-    anchors = map_texts(texts.select("doc_id", "version", "text"), _anchors, {"anchor": "bigint", "position": "int"})
-    beside = Window.partitionBy("anchor").orderBy("doc_id", "position")
+    anchors = map_texts(texts.select("key", "text"), _anchors, {"anchor": "bigint", "position": "int"}, keep=("key",))
+    beside = Window.partitionBy("anchor").orderBy("key", "position")
     again = anchors.withColumn("twice", F.lag("position").over(beside).isNotNull() | F.lead("position").over(beside).isNotNull())
-    found = again.where("twice").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
+    found = again.where("twice").groupBy("key").agg(F.collect_list("position").alias("positions"))
 
-    dealt = texts.repartition("doc_id")
-    suspects = dealt.join(found, dealt["doc_id"].eqNullSafe(found["doc_id"])).select(dealt["*"], "positions")
-    suspects = suspects.join(copies, _same_document(suspects, copies), "left_anti")
-    windows = map_texts(suspects, _windows_around, {"high": "bigint", "low": "bigint", "start": "int"}, keep=("doc_id", "version"))
-    order = Window.partitionBy("high", "low").orderBy(F.col("doc_id").asc_nulls_last(), "start", "version")
+    copied = F.coalesce(F.array_contains("copied_versions", F.col("version")), F.lit(False))
+    suspects = texts.join(found, "key").join(copies, "key", "left").where(~copied).select("key", "nameless", "version", "text", "positions")
+    windows = map_texts(suspects, _windows_around, {"high": "bigint", "low": "bigint", "start": "int"}, keep=("key", "nameless", "version"))
+    order = Window.partitionBy("high", "low").orderBy("nameless", "key", "start", "version")
     repeats = windows.withColumn("place", F.rank().over(order)).where("place > 1")
-    repeats = repeats.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    repeats = repeats.groupBy("key").agg(F.collect_list(F.struct("version", "start")).alias("repeats"))
 
-    marked = dealt.join(repeats, _same_document(dealt, repeats), "left").select(dealt["*"], "starts")
-    marked = marked.join(copies, _same_document(marked, copies), "left").select(marked["*"], F.coalesce("copied", F.lit(False)).alias("copied"))
+    own = F.transform(F.filter("repeats", lambda r: r.version == F.col("version")), lambda r: r.start)
+    marked = texts.join(repeats, "key", "left").join(copies, "key", "left")
+    marked = marked.select(F.when(~F.col("nameless"), F.col("key")).alias("doc_id"), "text", own.alias("starts"), copied.alias("copied"))
     return map_texts(marked, _without_repeats, {"n_words": "bigint", "n_removed": "bigint", "kept_text": "string"})
 
 
