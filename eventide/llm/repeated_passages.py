@@ -58,8 +58,25 @@ def _windows_around(batch: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     near = covered(np.maximum(ends - PERIOD, words.first[row]), PERIOD, n)[: max(0, n - WINDOW + 1)]
     starts = np.flatnonzero(near & inside_text(words.first, WINDOW, len(near)))
     owner, place = _positions(words.first, n)
-    made = {name: window_hashes(words.hashes, WINDOW, seed)[starts].view(np.int64) for name, seed in (("high", 7), ("low", 11))}
-    return owner[starts], made | {"start": place[starts].astype(np.int32)}
+    owner, place = owner[starts], place[starts]
+    high, low = (window_hashes(words.hashes, WINDOW, seed)[starts].view(np.int64) for seed in (7, 11))
+    known = _later_in_slice(batch, owner, place, high ^ low)
+    # These need no comparison with other slices.  They are dealt out by document, so
+    # a passage that very many documents share doesn't meet in one task.
+    high[known], low[known] = batch.column(batch.schema.get_field_index("key")).to_numpy()[owner[known]], 0
+    return owner, {"high": high, "low": low, "start": place.astype(np.int32), "known": known}
+
+
+def _later_in_slice(batch: pa.RecordBatch, owner: np.ndarray, place: np.ndarray, window: np.ndarray) -> np.ndarray:
+    """Which windows have an equal one at an earlier place among the texts at hand."""
+    nameless, key, version = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False)[owner] for c in ("nameless", "key", "version"))
+    order = np.lexsort((version, place, key, nameless, window))
+    new = np.r_[True, window[order][1:] != window[order][:-1]][: len(order)]
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = np.zeros(len(order), bool)
+    # Rows that repeat whole are one document, not an earlier and a later one.
+    later[order] = (key[order] != key[first]) | (place[order] != place[first]) | (version[order] != version[first]) | (nameless[order] != nameless[first])
+    return later
 
 
 def _without_repeats(batch: pa.RecordBatch) -> tuple[None, dict]:
@@ -107,9 +124,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     copied = F.coalesce(F.array_contains("copied_versions", F.col("version")), F.lit(False))
     suspects = texts.join(found, "key").join(copies, "key", "left").where(~copied).select("key", "nameless", "version", "text", "positions")
-    windows = map_texts(suspects, _windows_around, {"high": "bigint", "low": "bigint", "start": "int"}, keep=("key", "nameless", "version"))
+    windows = map_texts(suspects, _windows_around, {"high": "bigint", "low": "bigint", "start": "int", "known": "boolean"}, keep=("key", "nameless", "version"))
     order = Window.partitionBy("high", "low").orderBy("nameless", "key", "start", "version")
-    repeats = windows.withColumn("place", F.rank().over(order)).where("place > 1")
+    repeats = windows.withColumn("place", F.rank().over(order)).where("known OR place > 1")
     repeats = repeats.groupBy("key").agg(F.collect_list(F.struct("version", "start")).alias("repeats"))
 
     own = F.transform(F.filter("repeats", lambda r: r.version == F.col("version")), lambda r: r.start)
