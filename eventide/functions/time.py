@@ -29,15 +29,13 @@ def time_to_micros(col) -> Column:
 def wall_clock(spark: SparkSession, ts: Column, zone: str = "UTC") -> Column:
     """The wall-clock reading of instant ``ts`` in ``zone``, as TIMESTAMP_NTZ.
 
-    Casting a TIMESTAMP to TIMESTAMP_NTZ reads it in the session zone;
-    ``convert_timezone`` then moves that reading to ``zone``.  Formatting
-    the result never shifts it again, whatever the session zone is.
+    It is counted from the epoch, not read in the session zone, where two
+    instants an hour apart can have the same reading.  Formatting the result
+    never shifts it again, whatever the session zone is.
     """
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    ntz = ts.cast("timestamp_ntz")
-    if session_zone == zone:
-        return ntz
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), ntz)
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def format_in_zone(spark: SparkSession, ts: Column, pattern: str, zone: str = "UTC") -> Column:

@@ -4,7 +4,7 @@ Each round applies ``step`` to the rows still in the loop, emits the rows
 that fail ``again`` and feeds the others back.  Every row takes at least
 one step.  The work of a round is proportional to the rows still looping,
 so the total work is the total number of steps.  Every ``cut_every``
-rounds both the looping and the emitted rows are checkpointed to the
+rounds the looping rows and those just emitted are checkpointed to the
 session's checkpoint folder, which keeps the plan (lineage) short and lets
 a lost executor recompute only from the last checkpoint.
 """
@@ -12,27 +12,24 @@ a lost executor recompute only from the last checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 
 def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame],
-                  again: Callable[[DataFrame], Column], max_rounds: int = 10_000,
-                  cut_every: int = 10) -> DataFrame:
-    """Loop ``step`` over ``df``; return the emitted rows of all rounds."""
-    active = df
-    emitted: DataFrame | None = None
-    for r in range(1, max_rounds + 1):
-        stepped = step(active)
-        cond = again(stepped)
-        done = stepped.where(~cond)
-        active = stepped.where(cond)
-        emitted = done if emitted is None else emitted.unionByName(done)
-        if r % cut_every == 0:
-            active = active.checkpoint(eager=True)
-            emitted = emitted.checkpoint(eager=True)
-            if active.isEmpty():
-                return emitted
-    if not active.isEmpty():
-        raise RuntimeError(f"rows still looping after {max_rounds} rounds")
-    return emitted
+                  again: Callable[[DataFrame], Column], cut_every: int = 10) -> DataFrame:
+    """Loop ``step`` over ``df`` until no row is left; return the emitted rows of all rounds."""
+    active, kept, recent = df, [], []
+    while True:
+        for _ in range(cut_every):
+            stepped = step(active)
+            cond = again(stepped)
+            recent.append(stepped.where(~cond))
+            active = stepped.where(cond)
+        active = active.checkpoint(eager=True)
+        # Emitted rows are written once, when they leave the loop.
+        kept.append(reduce(DataFrame.unionByName, recent).checkpoint(eager=True))
+        recent = []
+        if active.isEmpty():
+            return reduce(DataFrame.unionByName, kept)

@@ -24,10 +24,6 @@ from eventide.functions.durations import micros
 from eventide.operators import running
 from eventide.operators.windows import session_ids, sliding, tumbling
 
-# Largest number of rows a dimension table may have to be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def window_join(left: DataFrame, right: DataFrame, key: str, left_time, right_time, size,
                 how: str = "inner") -> DataFrame:
     """Pair rows with equal ``key`` in the same tumbling window.
@@ -171,17 +167,6 @@ def validity_ranges(changes: DataFrame, key: str, time_col: str, tie_col: str) -
                    .withColumn("__first_us", F.min(t).over(Window.partitionBy(key))))
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it provably has at most ``limit`` rows.
-
-    The count runs once on the (small) dimension side; larger tables fall
-    back to a shuffled join, which adaptive execution may still turn into a
-    broadcast at run time.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def asof_lookup(events: DataFrame, ranges: DataFrame, key: str, at_us: Column, how: str = "left",
                 value_cols: list[str] | None = None, wait_for_first: bool = False) -> DataFrame:
     """Attach the change in effect at ``at_us`` for each event's ``key``.
@@ -193,8 +178,8 @@ def asof_lookup(events: DataFrame, ranges: DataFrame, key: str, at_us: Column, h
     time is returned as ``__at``.
     """
     value_cols = value_cols or []
-    r = _maybe_broadcast(ranges.select(F.col(key).alias("__k"), "__from_us", "__to_us", "__first_us",
-                                       *value_cols))
+    # Whether the ranges are broadcast is left to Spark, which knows their bytes.
+    r = ranges.select(F.col(key).alias("__k"), "__from_us", "__to_us", "__first_us", *value_cols)
     e = events.withColumn("__t", at_us)
     at = F.greatest(e["__t"], r["__first_us"]) if wait_for_first else e["__t"]
     cond = [e[key] == r["__k"], r["__from_us"] <= at, r["__to_us"].isNull() | (at < r["__to_us"])]

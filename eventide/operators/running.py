@@ -85,10 +85,13 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], chunk:
     local = d
     for n in names:
         local = local.withColumn(vals[n], _agg(aggs[n][0], F.col(vals[n])).over(w))
-    out = local.join(carry, part, "left")
+    carry = carry.withColumnsRenamed({c: f"__k_{i}" for i, c in enumerate(part)})
+    # Rows with a null key are one group, as in the windows above.
+    same = [local[c].eqNullSafe(carry[f"__k_{i}"]) for i, c in enumerate(part)]
+    out = local.join(carry, same, "left")
     for n in names:
         out = out.withColumn(n, _combine(aggs[n][0], F.col(f"__c_{vals[n]}"), F.col(vals[n])))
-    return out.drop("__chunk", *vals.values(), *[f"__c_{v}" for v in vals.values()])
+    return out.drop("__chunk", *vals.values(), *[f"__c_{v}" for v in vals.values()], *[f"__k_{i}" for i in range(len(part))])
 
 
 def neighbors(df: DataFrame, keys: list[str], seq: str, chunk: Column, cols: list[str],

@@ -138,10 +138,10 @@ STUDENT_CSV_EXPORT_SQL = """
 SELECT name AS my_name, age AS my_age FROM student_roster
 """
 
-# Write options that keep values exactly: no trimming, nulls as empty
-# fields, empty strings as "".
+# Options that keep values exactly: no trimming, nulls as \\N, empty strings as
+# "" (Spark's default), line breaks and quotes inside quotes.
 CSV_EXACT = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-             "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
+             "nullValue": "\\N", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
 def student_csv_export(spark: SparkSession, data_dir: str, table: str | None = None,

@@ -44,12 +44,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     usually sets it through the ``spark.checkpoint.dir`` property.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    if not root and sc.getCheckpointDir():
+        # Spark works in a subfolder of its own for each session; what is to be found
+        # again after a restart lies beside it.
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
         # Without a checkpoint folder, fall back to the catalog's warehouse
         # folder, which a cluster also places on shared storage.

@@ -49,7 +49,10 @@ def read_behavior_csv(spark: SparkSession, paths: str | list[str], fields: str =
     reader = spark.read.schema(fields).options(**READ_OPTIONS)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.csv(paths)
+    rows = reader.csv(paths)
+    # Always true, but it needs every field, so a malformed line fails the job even
+    # where it only counts rows or selects some columns.
+    return rows.where(F.hash(*rows.columns).bitwiseAND(1) >= 0)
 
 
 def write_behavior_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -20,7 +20,7 @@ from eventide.sources.tables import SCHEMAS
 LOG_SCHEMA = SCHEMAS["behavior_log"]
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def read_log_files(spark: SparkSession, folder: str, stream: bool = False,
