@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from eventide.functions.time import format_in_zone
@@ -70,7 +69,7 @@ def test_malformed_csv_line_fails_whatever_is_read(spark, tmp_path):
     # A deliberately malformed second line.
     (tmp_path / "a.csv").write_text("1,2,3,pv,4\n1,x,3,pv,4\n")
     for job in (lambda d: d.count(), lambda d: d.select("user_id").collect()):
-        with pytest.raises(PySparkException):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
             job(read_behavior_csv(spark, str(tmp_path)))
 
 
