@@ -16,6 +16,7 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from eventide.llm.columns import per_text
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Distinct words whose encodings a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 _SPACES = regex.compile(f"[{_SPACE}]+")
@@ -211,7 +212,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, text_column: str = "text
             ids, decoded = " ".join([k[1] for k in known]), " ".join([k[2] for k in known])
             for name in outputs:
                 out[name].append(
-                    [int(i) for i in ids.split()] if name == "token_ids"
+                    np.array(ids.split(), dtype=np.int32) if name == "token_ids"
                     else decoded if name == "decoded"
                     else hashlib.sha256((ids if name == "ids_sha256" else decoded).encode()).hexdigest()
                 )
@@ -219,7 +220,7 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, text_column: str = "text
 
     types = {"token_ids": "array<int>"}
     schema = {"n_tokens": "bigint"} | {name: types.get(name, "string") for name in outputs}
-    return per_text(docs, encode, schema, text_column, keep, batch_bytes=4 << 20)
+    return per_text(docs, encode, schema, text_column, keep)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
