@@ -81,3 +81,26 @@ def test_hot_items_stream_restarts_without_losing_or_repeating_windows(spark, sf
     job = run(len(paths))           # restart from the checkpoint with the rest
     job.flush()
     assert_same(job.result(), sf001, logs.HOT_ITEMS_STREAM_SQL)
+
+
+def test_hot_items_stream_ranks_windows_anew_for_late_records_and_new_partitions(spark, sf001, tmp_path):
+    # The log cut by append time, with one partition that appears only in the last run
+    # and a record made up for the test whose payload is a day older than its append time.
+    log = tables.behavior_log(spark, sf001)
+    cuts = log.select(F.unix_micros("log_time").alias("t")).approxQuantile("t", [0.4, 0.7], 0.001)
+    late = (log.where("value LIKE '%,pv,%'").orderBy("log_time").limit(1)
+            .withColumn("log_time", F.timestamp_micros(F.lit(int(cuts[1]) + 1))).withColumn("offset", F.lit(10**9)))
+    log = log.unionByName(late)
+    new = (F.col("topic") == "behavior-events") & (F.col("partition") == 0)
+    run = F.when(new | (F.unix_micros("log_time") > int(cuts[1])), 2).when(F.unix_micros("log_time") > int(cuts[0]), 1).otherwise(0)
+    whole, source = str(tmp_path / "whole"), str(tmp_path / "source")
+    log.write.parquet(f"{whole}/behavior_log.parquet")
+    for n in range(3):
+        log.where(run == n).coalesce(1).write.mode("append").parquet(source)
+        job = HotItemsStream(spark, str(tmp_path / "state"))
+        known = spark.read.parquet(source)
+        job.run(spark.readStream.schema(log.schema).parquet(source), known, str(tmp_path / "checkpoint"))
+        if n < 2:
+            assert job.result().count() > 0
+        job.flush()
+    assert_same(job.result(), whole, logs.HOT_ITEMS_STREAM_SQL)
