@@ -108,28 +108,32 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Everything is joined by this one key, so the texts are shuffled once.  Rows may
     # share it; the version tells them apart.
-    version = F.xxhash64("text")
-    texts = texts.select(F.coalesce("doc_id", version).alias("key"), F.col("doc_id").isNull().alias("nameless"), version.alias("version"), "text")
+    texts = texts.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.col("doc_id").isNull().alias("nameless"), F.hash("text").alias("version"), "text")
 
-    # Whole copies need no comparison: everything in them occurs earlier.
+    # Whole copies need no comparison: everything in them occurs earlier, and what occurs
+    # in them and later also occurs in their original.
     ids = texts.where("text <> ''").select("key", "nameless", "version", F.md5("text").alias("digest"))
     place = F.struct("nameless", "key")
     firsts = ids.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("latest")).where("first <> latest").drop("latest")
     copies = ids.join(firsts, "digest").where(place > F.col("first")).groupBy("key").agg(F.collect_set("version").alias("copied_versions"))
 
-    anchors = map_texts(texts.select("key", "text"), _anchors, {"anchor": "bigint", "position": "int"}, keep=("key",))
+    copied = F.coalesce(F.array_contains("copied_versions", F.col("version")), F.lit(False))
+    # All columns of the texts stay, so that their one shuffle serves this join and those below.
+    originals = texts.join(copies, "key", "left").where(~copied).select("key", "nameless", "version", "text")
+
+    anchors = map_texts(originals, _anchors, {"anchor": "bigint", "position": "int"}, keep=("key",))
     beside = Window.partitionBy("anchor").orderBy("key", "position")
     again = anchors.withColumn("twice", F.lag("position").over(beside).isNotNull() | F.lead("position").over(beside).isNotNull())
     found = again.where("twice").groupBy("key").agg(F.collect_list("position").alias("positions"))
 
-    copied = F.coalesce(F.array_contains("copied_versions", F.col("version")), F.lit(False))
-    suspects = texts.join(found, "key").join(copies, "key", "left").where(~copied).select("key", "nameless", "version", "text", "positions")
+    suspects = originals.join(found, "key")
     windows = map_texts(suspects, _windows_around, {"high": "bigint", "low": "bigint", "start": "int", "known": "boolean"}, keep=("key", "nameless", "version"))
     order = Window.partitionBy("high", "low").orderBy("nameless", "key", "start", "version")
     repeats = windows.withColumn("place", F.rank().over(order)).where("known OR place > 1")
-    repeats = repeats.groupBy("key").agg(F.collect_list(F.struct("version", "start")).alias("repeats"))
+    # Version and start travel as the halves of one number, a quarter of the size of a struct.
+    repeats = repeats.groupBy("key").agg(F.collect_list(F.shiftleft(F.col("version").cast("bigint"), 32).bitwiseOR(F.col("start"))).alias("repeats"))
 
-    own = F.transform(F.filter("repeats", lambda r: r.version == F.col("version")), lambda r: r.start)
+    own = F.transform(F.filter("repeats", lambda r: F.shiftright(r, 32) == F.col("version")), lambda r: r.bitwiseAND(F.lit(2**31 - 1)))
     marked = texts.join(repeats, "key", "left").join(copies, "key", "left")
     marked = marked.select(F.when(~F.col("nameless"), F.col("key")).alias("doc_id"), "text", own.alias("starts"), copied.alias("copied"))
     return map_texts(marked, _without_repeats, {"n_words": "bigint", "n_removed": "bigint", "kept_text": "string"})
