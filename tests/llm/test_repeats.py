@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from eventide.llm import repeated_passages, similar_documents, similar_lines
 from eventide.llm.components import connected_components
 from tests.llm.samples import SCHEMA, documents, words
@@ -86,3 +89,14 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (repeated_passages.drop_repeated_passages, similar_documents.group_similar_documents, similar_lines.drop_similar_lines):
         assert operator(empty).collect() == []
+
+
+def test_outlines_never_overstate_a_difference():
+    short = pa.array([" ".join(words(21, 300)), " ".join([*words(21, 280), *words(22, 20)]), None, " ".join(words(23, 300))])
+    owner, hashes = similar_documents.shingle_sets(short)
+    sets = [set(hashes[owner == i].tolist()) for i in range(4)]
+    found = similar_documents.outlines(owner, hashes, 4)
+    bits = [np.unpackbits(o.view(np.uint8)) for o in found]
+    differing = {(i, j): int((bits[i] != bits[j]).sum()) for i in range(4) for j in range(i)}
+    assert all(n <= len(sets[i] ^ sets[j]) for (i, j), n in differing.items())
+    assert differing[1, 0] < 60 < 200 < differing[3, 0]
