@@ -78,6 +78,29 @@ def test_similar_lines_keep_their_first(spark):
     assert [found[d].n_removed for d in (1, 2, 3, 4)] == [0, 1, 1, 0] and found[3].lines == 1
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    # Made-up addresses and paragraphs without spaces; the last one differs from the one before in its final character.
+    paragraph = "".join(words(31, 60))
+    lines = [
+        "https://www.example.com/garden/tools",
+        "https://www.example.org/news/2024/05",
+        "漢字仮名交文漢字仮名交文" + "".join(words(32, 30)),
+        "漢字仮名交文漢字仮名交文" + "".join(words(33, 30)),
+        paragraph + "a",
+        paragraph + "b",
+    ]
+    rows = [(i, line, "k", 1) for i, line in enumerate(lines)]
+    found = {r.doc_id: r.text for r in similar_lines.drop_similar_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict(enumerate([*lines[:5], ""]))
+
+
+def test_shingles_begin_at_every_position(spark):
+    lines = ["", " x ", "short line", "twelve chars", *["".join(words(i, 40))[:n] for i, n in enumerate((31, 32, 33, 42, 43, 44, 45, 64, 75, 76, 100))]]
+    table = spark.createDataFrame([(line,) for line in lines], "line STRING")
+    expected = [len({line.strip()[i : i + 12] for i in range(max(1, len(line.strip()) - 11))} - {""}) for line in lines]
+    assert [len(r[0]) for r in table.select(similar_lines._shingles(table["line"])).collect()] == expected
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200), (None, 3)]
     found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
