@@ -21,8 +21,12 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 #: Elements that never hold article text.
-_ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
+_ASIDE = frozenset("nav header footer aside button select dialog menu head".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code em font i img kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose names say nothing of their content: themes put words like "sidebar" on the whole page.
+_WHOLE = frozenset("html body main article".split())
+#: Points of a paragraph of a hundred characters.
+_PARAGRAPH = 2
 #: Words in a class, id or role that mark page furniture.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|modal|nav\w*|newsletter|notice|popup|"
@@ -38,6 +42,8 @@ class Element:
     tag: str
     parent: int
     hidden: bool
+    #: A form, or named like page furniture: hidden unless it holds the article.
+    doubtful: bool = False
     score: float = 0.0
 
 
@@ -52,6 +58,9 @@ class Block:
     def text(self) -> str:
         return _SPACE.sub(" ", html.unescape("".join(self.pieces))).strip()
 
+    def points(self, text: str) -> float:
+        return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, self.in_links / len(text)))
+
 
 def parse_page(page: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page and its text blocks in page order; unclosed and stray tags are tolerated."""
@@ -99,8 +108,11 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
                     if name not in _INLINE:
                         break
             names = " ".join("".join(m) for m in _NAMES.findall(found[3])) if "=" in found[3] else ""
-            hidden = elements[open_now[-1]].hidden or tag in _ASIDE or bool(names and _FURNITURE.search(names))
-            elements.append(Element(tag, open_now[-1], hidden))
+            furniture = tag not in _WHOLE and bool(names and _FURNITURE.search(names))
+            # Inline elements are parts of a block, not containers of the article.
+            hidden = elements[open_now[-1]].hidden or tag in _ASIDE or furniture and tag in _INLINE
+            doubtful = tag == "form" or furniture
+            elements.append(Element(tag, open_now[-1], hidden, doubtful))
             open_now.append(len(elements) - 1)
             links += tag == "a"
             if tag not in _INLINE:
@@ -110,13 +122,46 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
+def hide_furniture(elements: list[Element], told: list[tuple[Block, str]]) -> None:
+    """Hide doubtful elements, except those around the article.
+
+    Such an element holds most of the page's points, and also the page's headline or
+    main element, or else nothing outside it reads like a paragraph or is in an
+    article element of its own.
+    """
+    if not any(e.doubtful for e in elements):
+        return
+    held = [0.0] * len(elements)
+    for block, text in told:
+        held[block.element] += block.points(text)
+    for e in range(len(elements) - 1, 0, -1):
+        held[elements[e].parent] += held[e]
+    # Elements with more than half of the points lie inside one another; `level` counts those around an element.
+    large = [element.doubtful and 2 * held[e] > held[0] for e, element in enumerate(elements)]
+    deepest, spine = max((e for e, is_large in enumerate(large) if is_large), default=0), set()
+    while deepest > 0:
+        spine.add(deepest)
+        deepest = elements[deepest].parent
+    level, free, article = [0] * len(elements), [True] * len(elements), [False] * len(elements)
+    for e in range(1, len(elements)):
+        up = elements[e].parent
+        level[e], free[e] = level[up] + large[e], free[up] and (large[e] or not elements[e].doubtful)
+        article[e] = article[up] or elements[e].tag in ("article", "main") and e not in spine
+    headline = max((level[e] for e, element in enumerate(elements) if free[e] and element.tag in ("h1", "main")), default=0)
+    outside = min((level[b.element] for b, text in told if free[b.element] and (article[b.element] or b.points(text) >= _PARAGRAPH)), default=len(elements))
+    for e in range(1, len(elements)):
+        around = large[e] and (level[e] <= headline or level[e] <= outside)
+        elements[e].hidden |= elements[elements[e].parent].hidden or elements[e].doubtful and not around
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its text blocks, joined by line breaks; empty if there is none."""
     elements, blocks = parse_page(page or "")
     told = [(b, text) for b in blocks if b.pieces and (text := b.text())]
+    hide_furniture(elements, told)
+    told = [(b, text) for b, text in told if not elements[b.element].hidden]
     for block, text in told:
-        links = min(1.0, block.in_links / len(text))
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links)
+        points = block.points(text)
         inner = block.element
         while elements[inner].tag in _INLINE or elements[inner].tag in ("p", "li", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"):
             inner = elements[inner].parent

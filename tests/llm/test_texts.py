@@ -71,6 +71,18 @@ def test_page_text():
     assert page_text.main_text(None) == page_text.main_text("<p") == ""
 
 
+def test_names_of_furniture_do_not_hide_the_article():
+    text = "A paragraph of the article, long enough to be told from a label, with some more words, and then a few others."
+    article, comments = f"<h1>Head</h1><p>{text}</p><p>{text}</p>", f"<div class=comments>{f'<p>{text} Says a reader.</p>' * 9}</div>"
+    for page in (
+        f'<body class="single-post right-sidebar">{article}</body>',
+        f'<body class="layout-no-sidebar"><article class="post comments-open">{article}</article>{comments}</body>',
+        f'<body><form action="/"><div class="menu"><p>Home</p></div>{article}{comments}</form></body>',
+        f'<body><div class="page has-sidebar sidebar"><div>{article}</div><form><p>Your address</p></form></div></body>',
+    ):
+        assert page_text.main_text(page) == f"Head\n{text}\n{text}", page
+
+
 def test_benchmark_items_are_found_with_substitutions(spark):
     item = words(21, 30)
     changed = [*item[:9], "swapped", *item[10:21], "again", *item[22:]]
