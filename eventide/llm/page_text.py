@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, discounted by the share of its text that is links.  The element with
-the most points holds the article; it is kept with those of its neighbours that
-read like it.
+the most points holds the article's longest part; it is kept with the headings,
+paragraphs and sections around it that are not mostly links.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ _ASIDE = frozenset("nav header footer aside button select dialog menu head".spli
 _INLINE = frozenset("a abbr b bdi bdo big br cite code em font i img kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose names say nothing of their content: themes put words like "sidebar" on the whole page.
 _WHOLE = frozenset("html body main article".split())
+#: Elements that hold text themselves and pass their points on.
+_TEXT = frozenset("p li blockquote pre h1 h2 h3 h4 h5 h6".split())
+#: From this share of links on, text beside the article is a list of links.
+_LINKS = 0.4
 #: Points of a paragraph of a hundred characters.
 _PARAGRAPH = 2
 #: Words in a class, id or role that mark page furniture.
@@ -163,7 +167,7 @@ def main_text(page: str | None) -> str:
     for block, text in told:
         points = block.points(text)
         inner = block.element
-        while elements[inner].tag in _INLINE or elements[inner].tag in ("p", "li", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"):
+        while elements[inner].tag in _INLINE or elements[inner].tag in _TEXT:
             inner = elements[inner].parent
         share = 1.0
         while inner >= 0 and share > 0.1:
@@ -172,12 +176,48 @@ def main_text(page: str | None) -> str:
     if not told:
         return ""
     best = max(range(len(elements)), key=lambda e: elements[e].score)
-    least, around = elements[best].score / 5, elements[best].parent
+    kept = article_parts(elements, told, best)
+    return "\n".join(text for block, text in told if kept[block.element])
+
+
+def article_parts(elements: list[Element], told: list[tuple[Block, str]], best: int) -> list[bool]:
+    """Which elements belong to the article whose longest part is `best`.
+
+    Within an article element that is all but lists of links.  Elsewhere it is what
+    has the points of a good part of the article, and headings, paragraphs and
+    sections with paragraphs.
+    """
+    chars, links, paragraphs = [0] * len(elements), [0.0] * len(elements), [False] * len(elements)
+    for block, text in told:
+        chars[block.element] += len(text)
+        links[block.element] += min(len(text), block.in_links)
+        paragraphs[block.element] |= elements[block.element].tag in _TEXT
+    own = [n > 0 and linked < _LINKS * n for n, linked in zip(chars, links)]
+    for e in range(len(elements) - 1, 0, -1):
+        up = elements[e].parent
+        chars[up], links[up], paragraphs[up] = chars[up] + chars[e], links[up] + links[e], paragraphs[up] or paragraphs[e]
+    around, at = [], best
+    while at >= 0:
+        around.append(at)
+        at = elements[at].parent
+    # The outermost article element around the best part bounds the article; a headline may stand beside it.
+    article = max((i for i, e in enumerate(around) if elements[e].tag == "article"), default=-1)
+    within, beside = set(around[1 : article + 1]), set(around[max(1, article + 1) :])
+    least = elements[best].score / 5
     kept = [False] * len(elements)
     for e, element in enumerate(elements):
         # Parents come before their children.
-        kept[e] = e == best or element.parent >= 0 and (kept[element.parent] or element.parent == around and element.score >= least)
-    return "\n".join(text for block, text in told if kept[block.element])
+        up = element.parent
+        if e == best or up >= 0 and kept[up] and up not in within and up not in beside:
+            kept[e] = True
+        elif e in within or e in beside:
+            # Text that stands in the element itself, between its parts.
+            kept[e] = own[e] and (e in within or article < 0 and element.tag not in ("", "html", "body"))
+        elif up in within or up in beside:
+            reads = element.tag == "h1" or links[e] < _LINKS * chars[e]
+            part = up in within or element.tag in _TEXT or article < 0 and paragraphs[e]
+            kept[e] = reads and part or up == elements[around[max(article, 0)]].parent and element.score >= least
+    return kept
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -83,6 +83,18 @@ def test_names_of_furniture_do_not_hide_the_article():
         assert page_text.main_text(page) == f"Head\n{text}\n{text}", page
 
 
+def test_headline_lead_and_short_sections_stay_with_the_longest_part():
+    long = [f"Paragraph {i} of the longest part, with a comma, and enough words to be more than a label." for i in range(10)]
+    body = "".join(f"<p>{p}</p>" for p in long)
+    links = "<ul><li><a href=/a>Another page</a></li><li><a href=/b>One more page</a></li></ul>"
+    parts = f"<h1>Head</h1><p>The lead.</p><div><div>{body}</div></div>{links}<section><h2>Later</h2><p>A short section.</p></section>"
+    expected = "\n".join(["Head", "The lead.", *long, "Later", "A short section."])
+    for page in (f"<body><article>{parts}</article>{links}</body>", f"<body><div>{parts}</div><div>{links}</div></body>"):
+        assert page_text.main_text(page) == expected
+    assert page_text.main_text(f"<body><div>Loose lead<div>{body}</div></div></body>") == "\n".join(["Loose lead", *long])
+    assert page_text.main_text(f"<main><h1><a href=/>Head</a></h1><article>{body}</article></main>") == "\n".join(["Head", *long])
+
+
 def test_benchmark_items_are_found_with_substitutions(spark):
     item = words(21, 30)
     changed = [*item[:9], "swapped", *item[10:21], "again", *item[22:]]
