@@ -1,9 +1,9 @@
 """Documents that contain benchmark texts, also with some words substituted.
 
-Three masks over twelve words each ignore every third position, so a substituted
-word is ignored by one of them.  Hashes of the other positions are joined between
-documents and benchmark.  Where one agrees, the two texts are laid side by side
-and the agreeing words are counted.  Everything is DataFrame operations.
+Hashes of every four consecutive words are joined between documents and benchmark.
+Twelve words with two of them substituted, wherever these stand, still hold four in
+a row.  Where a hash agrees, the two texts are laid side by side and the agreeing
+words are counted.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPAN = 12
-MASKS = tuple(tuple(i for i in range(SPAN) if i % 3 != ignored) for ignored in range(3))
-#: Documents are hashed at every fourth word and items at every word.
-STEP = 4
+SEED = 4
+#: Shorter items must stand in the document word for word, as a few common words are no sign of a leak.
+WHOLE_BELOW = 12
 #: Share of an item's words that must stand in the document in their order.
 MIN_SHARE = 0.6
 #: Item hashes up to this number are broadcast (24 bytes each); more are joined by a shuffle.
@@ -25,12 +24,10 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[ \t-\r]+", " ")), " ")
 
 
-def _seeds(table: DataFrame, keep: list[str], step: int, position: str) -> DataFrame:
-    # One row per mask and position; texts under SPAN words have none.
-    starts = F.expr(f"sequence(0, size(words) - {SPAN}, {step})")
-    hashes = F.transform(starts, lambda i: F.struct(i.alias(position), F.array(*[F.xxhash64(F.lit(m), *[F.get("words", i + k) for k in mask]) for m, mask in enumerate(MASKS)]).alias("seeds")))
-    placed = table.where(F.size("words") >= SPAN).select(*keep, F.explode(hashes).alias("at"))
-    return placed.select(*keep, f"at.{position}", F.explode("at.seeds").alias("seed"))
+def _seeds(table: DataFrame, keep: list[str], position: str) -> DataFrame:
+    # One row per word that three others follow.
+    hashes = F.transform(F.expr(f"sequence(0, size(words) - {SEED})"), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SEED)]))
+    return table.where(F.size("words") >= SEED).select(*keep, F.posexplode(hashes).alias(position, "seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -38,15 +35,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, item_words, matched_words and share: how many of the
     item's words stand in the document in their order, substitutions left out.
-    Items and documents under twelve words, null ones among them, match nothing.
+    Items under twelve words are found word for word only.  Items and documents under
+    four words, null ones among them, match nothing.
     Repeated rows give one pair.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words")).distinct()
-    item_seeds = _seeds(items, ["item_id"], 1, "item_at").distinct()
+    item_seeds = _seeds(items, ["item_id"], "item_at").distinct()
     if item_seeds.limit(BROADCAST_HASHES + 1).count() <= BROADCAST_HASHES:
         item_seeds = F.broadcast(item_seeds)
-    found = _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], STEP, "doc_at").join(item_seeds, "seed")
+    found = _seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), ["doc_id"], "doc_at").join(item_seeds, "seed")
     shifts = found.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     # All shifts of an item in a document go to the document as one row, bounded by its length.
     grouped = shifts.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
@@ -55,7 +53,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     laid = beside.join(texts.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).withColumn("words", _words(F.col("text")))
     # An item's word counts once, at whichever shift it agrees.
     agrees = F.expr("size(filter(item, (w, i) -> exists(shifts, s -> s + i >= 0 AND get(words, s + i) <=> w)))")
-    matched = laid.select("doc_id", "item_id", F.size("item").cast("bigint").alias("item_words"), agrees.cast("bigint").alias("matched_words"))
+    whole = F.expr("exists(shifts, s -> s >= 0 AND slice(words, greatest(s, 0) + 1, size(item)) = item)")
+    matched = laid.where((F.size("item") >= WHOLE_BELOW) | whole).select("doc_id", "item_id", F.size("item").cast("bigint").alias("item_words"), agrees.cast("bigint").alias("matched_words"))
     best = matched.groupBy("doc_id", "item_id").agg(F.max_by("item_words", "matched_words").alias("item_words"), F.max("matched_words").alias("matched_words"))
     return best.withColumn("share", F.col("matched_words") / F.col("item_words")).where(F.col("share") >= MIN_SHARE)
 

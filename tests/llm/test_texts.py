@@ -104,6 +104,17 @@ def test_benchmark_items_are_found_with_substitutions(spark):
     assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found) == [(1, 7, 30), (2, 7, 28)]
 
 
+def test_short_benchmark_items_are_found_at_every_place(spark):
+    item, brief = words(51, 12), words(52, 6)
+    close = [*item[:5], "swapped", "again", *item[7:]]
+    apart = [*item[:4], "swapped", *item[5:8], "again", *item[9:]]
+    texts = [words(60 + i, i) + found for i in range(5) for found in (item, close, apart, brief)] + [brief[:5] + words(53, 9)]
+    docs = spark.createDataFrame([(i, " ".join(text), "k", 1) for i, text in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(brief))], "item_id BIGINT, text STRING")
+    found = benchmark_leaks.find_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found) == [(i, *((7, 12), (7, 10), (7, 10), (8, 6))[i % 4]) for i in range(20)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns.
     chat = [("user", "hi"), ("assistant", "hello"), ("user", None)]
