@@ -16,6 +16,8 @@ SEED = 4
 WHOLE_BELOW = 12
 #: Share of an item's words that must stand in the document in their order.
 MIN_SHARE = 0.6
+#: A stretch of so many words of an item, all but so many of them agreeing, is a leak whatever the item's length.
+STRETCH, SUBSTITUTED = 20, 2
 #: Item hashes up to this number are broadcast (24 bytes each); more are joined by a shuffle.
 BROADCAST_HASHES = 1_000_000
 
@@ -31,7 +33,7 @@ def _seeds(table: DataFrame, keep: list[str], position: str) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains.
+    """Pairs of a document and a benchmark item that it contains, whole or a good part of it.
 
     Returns doc_id, item_id, item_words, matched_words and share: how many of the
     item's words stand in the document in their order, substitutions left out.
@@ -54,9 +56,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # An item's word counts once, at whichever shift it agrees.
     agrees = F.expr("size(filter(item, (w, i) -> exists(shifts, s -> s + i >= 0 AND get(words, s + i) <=> w)))")
     whole = F.expr("exists(shifts, s -> s >= 0 AND slice(words, greatest(s, 0) + 1, size(item)) = item)")
-    matched = laid.where((F.size("item") >= WHOLE_BELOW) | whole).select("doc_id", "item_id", F.size("item").cast("bigint").alias("item_words"), agrees.cast("bigint").alias("matched_words"))
-    best = matched.groupBy("doc_id", "item_id").agg(F.max_by("item_words", "matched_words").alias("item_words"), F.max("matched_words").alias("matched_words"))
-    return best.withColumn("share", F.col("matched_words") / F.col("item_words")).where(F.col("share") >= MIN_SHARE)
+    # A stretch lies between two differing words with SUBSTITUTED others between them; the item's ends count as differing.
+    differing = "concat(array(-1), filter(sequence(0, size(item) - 1), i -> NOT get(words, s + i) <=> item[i]), array(size(item)))"
+    longest = f"array_max(transform(d, (start, j) -> d[least(j + {SUBSTITUTED + 1}, size(d) - 1)] - start - 1))"
+    stretch = F.expr(f"exists(transform(shifts, s -> {differing}), d -> {longest} >= {STRETCH})").alias("stretch")
+    matched = laid.where((F.size("item") >= WHOLE_BELOW) | whole).select("doc_id", "item_id", F.size("item").cast("bigint").alias("item_words"), agrees.cast("bigint").alias("matched_words"), stretch)
+    best = matched.groupBy("doc_id", "item_id").agg(F.max_by("item_words", "matched_words").alias("item_words"), F.max("matched_words").alias("matched_words"), F.max("stretch").alias("stretch"))
+    return best.withColumn("share", F.col("matched_words") / F.col("item_words")).where((F.col("share") >= MIN_SHARE) | F.col("stretch")).drop("stretch")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,15 @@ def test_short_benchmark_items_are_found_at_every_place(spark):
     assert sorted((r.doc_id, r.item_id, r.matched_words) for r in found) == [(i, *((7, 12), (7, 10), (7, 10), (8, 6))[i % 4]) for i in range(20)]
 
 
+def test_a_long_quotation_from_a_longer_benchmark_item_is_found(spark):
+    item = words(71, 90)
+    quoted = [*item[30:38], "swapped", *item[39:60]]
+    texts = [words(72, 5) + quoted + words(73, 5), words(74, 5) + item[40:57] + words(75, 5), item[70:]]
+    docs = spark.createDataFrame([(i, " ".join(text), "k", 1) for i, text in enumerate(texts)], SCHEMA)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, r.item_words, r.matched_words) for r in found) == [(0, 90, 29), (2, 90, 20)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns.
     chat = [("user", "hi"), ("assistant", "hello"), ("user", None)]
