@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import joins, routing
+from eventide.session import stable_work_dir
 from eventide.sources import tables
+from eventide.streaming import joins as stream_joins
 
 
 def _sides(spark, data_dir):
@@ -58,6 +60,27 @@ def location_window_left_join(spark: SparkSession, data_dir: str, size="10 secon
     return j.select(*WINDOW_COLUMNS)
 
 
+def join_location_streams(spark: SparkSession, records: DataFrame, pings: DataFrame, work: str,
+                          size="10 seconds") -> DataFrame:
+    """The window left join of a stream of behaviour records with a stream of pings, as it stands now."""
+    joined = stream_joins.window_left_join(
+        spark, records.select("user_id", "line_no", "item_id", "behavior", "ts"),
+        pings.select("user_id", "ping_id", "city", "ts_ms"), "user_id", "line_no",
+        F.timestamp_seconds("ts"), F.timestamp_millis("ts_ms"), size, f"{work}/rows", f"{work}/checkpoint")
+    return joined.select(*WINDOW_COLUMNS)
+
+
+def location_window_join_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """As :func:`location_window_left_join`, with both tables read as live streams.
+
+    Whichever stream is ahead, a ping finds the records of its window; a record reported
+    without one is corrected then.  Calling again goes on from the checkpoint.
+    """
+    return join_location_streams(spark, tables.stream(spark, data_dir, "user_behavior"),
+                                 tables.stream(spark, data_dir, "user_locations"),
+                                 work or stable_work_dir(spark, "location_window_join_stream", data_dir))
+
+
 LOCATION_INTERVAL_JOIN_SQL = """
 SELECT b.line_no, p.ping_id, b.user_id, p.city, p.ts_ms - b.ts * 1000 AS gap_ms
 FROM user_behavior b JOIN user_locations p

@@ -96,6 +96,15 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
+           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of one raw table in ``folder`` as a stream; ``glob`` names them if not ``<name>.parquet``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def user_behavior(spark, data_dir):
     return load(spark, data_dir, "user_behavior")
 

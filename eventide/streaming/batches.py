@@ -9,9 +9,14 @@ all batch folders.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
@@ -46,3 +51,14 @@ def run_available(query_builder, await_timeout: int | None = None):
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, so it may outgrow an executor's memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
