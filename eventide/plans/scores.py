@@ -79,6 +79,26 @@ def running_min_by(spark: SparkSession, data_dir: str, tie: str = "first",
                       F.col("__m.st").alias("min_student_id"), F.col("__m.s").alias("min_score"))
 
 
+COURSE_HIGH_SCORES_SQL = """
+SELECT score_id, course, max(score) OVER w AS high_score,
+       arg_max(score_id, (score, -score_id)) OVER w AS holder_score_id,
+       arg_max(student_id, (score, -score_id)) OVER w AS holder_student_id,
+       arg_max(score_id, (score, -score_id)) OVER w = score_id AS new_record
+FROM course_scores WHERE score IS NOT NULL
+WINDOW w AS (PARTITION BY course ORDER BY score_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def course_high_scores(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """After every score, the course's highest so far, who first reached it, and whether this one did."""
+    best = F.struct("score", (-F.col("score_id")).alias("earlier"), "score_id", "student_id")
+    out = running.prefix_aggregate(_scored(spark, data_dir), ["course"], [F.col("score_id")], _chunk(chunk_rows),
+                                   {"best": ("max", best)})
+    return out.select(F.col("score_id"), "course", F.col("best.score").alias("high_score"),
+                      F.col("best.score_id").alias("holder_score_id"), F.col("best.student_id").alias("holder_student_id"),
+                      (F.col("best.score_id") == F.col("score_id")).alias("new_record"))
+
+
 RUNNING_REDUCE_SQL = """
 SELECT score_id, student_id, sum(score) OVER w AS score_sum,
        first_value(course) OVER w AS first_course, first_value(recorded_at) OVER w AS first_recorded_at
