@@ -12,10 +12,13 @@ so parsing runs inside whole-stage code generation with no Python.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import SCHEMAS
+from eventide.streaming.batches import complete_batches, write_batch
 
 LOG_SCHEMA = SCHEMAS["behavior_log"]
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
@@ -50,8 +53,16 @@ def read_kafka(spark: SparkSession, servers: str, topics: list[str], stream: boo
         F.col("timestamp").alias("log_time"))
 
 
-def from_offsets(log: DataFrame, topics: list[str], starts: dict[tuple[str, int], int]) -> DataFrame:
-    """Records of ``topics``; listed partitions start at their offset (inclusive).
+def kafka_offsets(starts: dict[tuple[str, int], int | None]) -> str:
+    """Start offsets in the form that Kafka reads take; a partition without one starts at its beginning."""
+    offsets: dict[str, dict[str, int]] = {}
+    for (topic, partition), start in sorted(starts.items()):
+        offsets.setdefault(topic, {})[str(partition)] = -2 if start is None else start
+    return json.dumps(offsets)
+
+
+def from_offsets(log: DataFrame, topics: list[str] | None, starts: dict[tuple[str, int], int]) -> DataFrame:
+    """Records of ``topics`` (None: all); listed partitions start at their offset (inclusive).
 
     Unlisted partitions of a subscribed topic are read from the beginning;
     other topics are not read.
@@ -62,7 +73,35 @@ def from_offsets(log: DataFrame, topics: list[str], starts: dict[tuple[str, int]
         here = (F.col("topic") == topic) & (F.col("partition") == partition)
         listed = listed | here
         keep = keep | (here & (F.col("offset") >= F.lit(start)))
-    return log.where(F.col("topic").isin(*topics) & (keep | ~listed))
+    wanted = keep | ~listed
+    return log.where(wanted if topics is None else F.col("topic").isin(*topics) & wanted)
+
+
+def catch_up(log: DataFrame, stored: str) -> DataFrame:
+    """Append to the stored copy of a log what it lacks, from the offset after each partition's last one.
+
+    The copy lies in numbered folders below ``stored``, one per run.  A run that fails
+    leaves its folder without Spark's mark of success; it counts as empty, and the next
+    run writes it anew.  Returns per topic partition of the log: ``start_offset`` (null if
+    none was stored), ``next_offset`` and ``appended``.  The driver holds one number per
+    topic partition.
+    """
+    spark = log.sparkSession
+    done = complete_batches(spark, stored)
+    starts = stored_log(spark, stored).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset")).collect()
+    number = max(done, default=-1) + 1
+    write_batch(from_offsets(log, None, {(r.topic, r.partition): r.start_offset for r in starts}), stored, number)
+    added = end_offsets(spark.read.schema(LOG_SCHEMA).parquet(f"{stored}/batch={number}"))
+    known = spark.createDataFrame(starts, "topic STRING, partition INT, start_offset BIGINT")
+    return known.join(added, ["topic", "partition"], "full").select(
+        "topic", "partition", "start_offset", F.coalesce("next_offset", "start_offset").alias("next_offset"),
+        F.coalesce("record_count", F.lit(0).cast("bigint")).alias("appended"))
+
+
+def stored_log(spark: SparkSession, stored: str) -> DataFrame:
+    """The copy that :func:`catch_up` keeps."""
+    folders = [f"{stored}/batch={n}" for n in complete_batches(spark, stored)]
+    return spark.read.schema(LOG_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LOG_SCHEMA)
 
 
 def end_offsets(log: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the batch folders that were written to the end."""
+    if not _exists(spark, table_dir):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found)
+
+
 def run_available(query_builder, await_timeout: int | None = None):
     """Start a stream with the ``availableNow`` trigger and wait for it to drain."""
     q = query_builder.trigger(availableNow=True).start()
