@@ -14,7 +14,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,10 @@ from eventide.llm.columns import per_text
 
 WORD_END = "</w>"
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Distinct words whose encodings a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+#: Bytes of encodings that a task remembers, about; words not seen for long are forgotten first.
+REMEMBERED_BYTES = 128 << 20
+#: Bytes that a remembered word takes beside its texts.
+_WORD_BYTES = 400
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 _SPACES = regex.compile(f"[{_SPACE}]+")
@@ -70,9 +71,10 @@ class WordEncoder:
         self._lengths = {tail: tuple(sorted(lengths, reverse=True)) for tail, lengths in tails.items()}
         cut = "|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self._special_cut = regex.compile(f"({cut})") if cut else None
-        #: Number of tokens, ids and decoded text of what white space separates, and of words.
+        #: Number of tokens, ids and decoded text of what white space separates, and of the words in it.
         self.known: dict[str, tuple[int, str, str]] = {}
-        self._words: dict[str, tuple[int, str, str]] = {}
+        self._older: dict[str, tuple[int, str, str]] = {}
+        self._held = 0
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         # The tokens that stand at one edge while `token` is being built, each
@@ -103,31 +105,36 @@ class WordEncoder:
         return known
 
     def _last_token(self, letters: str, end: int, suffix: str, last: list[int]) -> tuple[int, int]:
-        for n in self._lengths.get(letters[max(0, end - 3) : end] + suffix, (2, 1)):
+        """The token that ends the first `end` letters' encoding, and its length."""
+        ids, apart = self.ids, self._stay_apart
+        for n in self._lengths.get(letters[end - 3 if end > 3 else 0 : end] + suffix, (2, 1)):
             if n <= end:
-                token = self.ids.get(letters[end - n : end] + suffix)
+                token = ids.get(letters[end - n : end] + suffix)
                 if token is not None:
                     if n == end:
                         return token, n
                     before = last[end - n]
-                    apart = self._stay_apart.get((before, token))
-                    if self.stay_apart(before, token) if apart is None else apart:
+                    known = apart.get((before, token))
+                    if self.stay_apart(before, token) if known is None else known:
                         return token, n
         raise ValueError(f"no token ends {letters[:end]!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Token ids of each word, from one depth-first walk over their trie."""
-        spelled = sorted(("".join(map(_LETTERS.__getitem__, w.encode())), w) for w in words)
+        spelled = sorted([(w if w.isalpha() and w.isascii() else "".join(map(_LETTERS.__getitem__, w.encode())), w) for w in words])
+        last_token = self._last_token
         out, path, last, size = {}, "", [-1], [0]
         for letters, word in spelled:
-            shared = len(os.path.commonprefix((path, letters[:-1])))
+            shared, most = 0, min(len(path), len(letters) - 1)
+            while shared < most and path[shared] == letters[shared]:
+                shared += 1
             del last[shared + 1 :], size[shared + 1 :]
             for end in range(shared + 1, len(letters)):
-                token, n = self._last_token(letters, end, "", last)
+                token, n = last_token(letters, end, "", last)
                 last.append(token)
                 size.append(n)
             path = letters[:-1]
-            token, n = self._last_token(letters, len(letters), WORD_END, last)
+            token, n = last_token(letters, len(letters), WORD_END, last)
             found, at = [token], len(letters) - n
             while at:
                 found.append(last[at])
@@ -149,24 +156,35 @@ class WordEncoder:
         token = token.lower()
         return [token] if token.isalpha() else _PIECES.findall(token)
 
+    def _recall(self, words: set[str]) -> set[str]:
+        """Those of `words` that nothing is known of; older ones become recent again."""
+        unknown = words.difference(self.known)
+        again = unknown & self._older.keys()
+        self._keep({word: self._older.pop(word) for word in again})
+        return unknown - again
+
+    def _keep(self, found: dict[str, tuple[int, str, str]]) -> None:
+        self.known.update(found)
+        self._held += sum([_WORD_BYTES + 2 * len(w) + len(k[1]) + len(k[2]) for w, k in found.items()])
+
     def learn(self, texts: list[list[str]]) -> None:
         """Remember the encoding of everything in a batch of cut texts."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-            self._words.clear()
-        new = set().union(*texts).difference(self.known)
-        for special in new & self.special.keys():
-            self.known[special] = (1, str(self.special[special]), special)
-            new.remove(special)
-        cut = {token: self._pieces(token) for token in new}
-        for word, ids in self.encode_words(set().union(*cut.values()).difference(self._words)).items():
-            self._words[word] = (len(ids), " ".join(map(str, ids)), self.decode(ids))
+        if self._held > REMEMBERED_BYTES // 2:
+            # What is still in use comes back from the older half, the rest goes with the next change.
+            self._older, self.known, self._held = self.known, {}, 0
+        new = self._recall(set().union(*texts))
+        special = new & self.special.keys()
+        self._keep({token: (1, str(self.special[token]), token) for token in special})
+        cut = {token: self._pieces(token) for token in new - special}
+        words = self.encode_words(self._recall(set().union(*cut.values())))
+        self._keep({word: (len(ids), " ".join(map(str, ids)), self.decode(ids)) for word, ids in words.items()})
+        joined = {}
         for token, pieces in cut.items():
-            if len(pieces) == 1:
-                self.known[token] = self._words[pieces[0]]
-            else:
-                parts = [self._words[p] for p in pieces]
-                self.known[token] = (sum(p[0] for p in parts), " ".join(p[1] for p in parts), " ".join(p[2] for p in parts))
+            if pieces != [token]:
+                parts = [self.known[p] for p in pieces]
+                joined[token] = parts[0] if len(parts) == 1 else (
+                    sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]))
+        self._keep(joined)
 
     def encode(self, text: str) -> list[int]:
         tokens = self.tokens_of(text)
@@ -178,11 +196,6 @@ class WordEncoder:
         return " ".join([self.tokens[i] for i in ids])
 
 
-@lru_cache(maxsize=1)
-def _encoder(vocabulary_json: str) -> WordEncoder:
-    return WordEncoder(vocabulary_json)
-
-
 def read_vocabulary(folder: str | None = None) -> str:
     """The vocabulary file's text; the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
@@ -199,9 +212,12 @@ def encode_texts(docs: DataFrame, vocabulary_json: str, text_column: str = "text
     rows are encoded each.  The vocabulary is broadcast; its size is that of the file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
+    encoders: list[WordEncoder] = []  # each task gets its own copy of this list, so the encoder goes with the task
 
     def encode(texts: pa.Array) -> Iterator[dict[str, list]]:
-        encoder = _encoder(shared.value)
+        if not encoders:
+            encoders.append(WordEncoder(shared.value))
+        encoder = encoders[0]
         cut = [encoder.tokens_of(t) if t else [] for t in texts.to_pylist()]
         encoder.learn(cut)
         out: dict[str, list] = {"n_tokens": []} | {name: [] for name in outputs}
