@@ -94,11 +94,16 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert found == dict(enumerate([*lines[:5], ""]))
 
 
-def test_shingles_begin_at_every_position(spark):
-    lines = ["", " x ", "short line", "twelve chars", *["".join(words(i, 40))[:n] for i, n in enumerate((31, 32, 33, 42, 43, 44, 45, 64, 75, 76, 100))]]
-    table = spark.createDataFrame([(line,) for line in lines], "line STRING")
-    expected = [len({line.strip()[i : i + 12] for i in range(max(1, len(line.strip()) - 11))} - {""}) for line in lines]
-    assert [len(r[0]) for r in table.select(similar_lines._shingles(table["line"])).collect()] == expected
+def test_shingles_begin_at_every_position():
+    texts = ["short", "", "exactly12cha", *["".join(words(40 + i, n)) for i, n in enumerate((3, 30, 400))], "漢字" * 40, "exactly12cha"]
+    hashes, first = similar_lines.shingle_hashes(texts)
+    seen = {}
+    for i, text in enumerate(texts):
+        own = [text[k : k + 12] for k in range(max(1, len(text) - 11))]
+        assert len(own) == first[i + 1] - first[i]
+        for shingle, value in zip(own, hashes[first[i] : first[i + 1]]):
+            assert seen.setdefault(shingle, value) == value
+    assert len(set(seen.values())) == len(seen)
 
 
 def test_components_of_a_long_path_and_a_star(spark):
