@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.columns import per_text
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_MARKUP = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+#: A comment, or a tag with its attributes.  Only a quote right after "=" opens a quoted value.  Nothing is tried twice.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>""", re.S)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript template iframe svg".split())
 #: Elements that never hold article text.
@@ -37,7 +40,9 @@ _FURNITURE = re.compile(
     r"promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: An id of several words, none of them these, may name a section after its headline, like "related-work".
+_NEVER_A_HEADLINE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|disqus|newsletter|popup|promo\w*|replies|sidebar|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+_NAMES = re.compile(r"""(?:^|[\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -48,9 +53,21 @@ class Element:
     hidden: bool
     #: A form, or named like page furniture: hidden unless it holds the article.
     doubtful: bool = False
+    #: Named like furniture by its id alone: within an article it stays if it reads like text.
+    section: bool = False
     score: float = 0.0
 
 
+def named_like_furniture(attributes: str) -> tuple[bool, bool]:
+    """Whether the names in a tag mark page furniture, and whether they may still be a headline's."""
+    names: dict[str, str] = {}
+    for name, *value in _NAMES.findall(attributes):
+        names.setdefault(name.lower(), "".join(value))
+    marked = [name for name, value in names.items() if _FURNITURE.search(value)]
+    own = names.get("id", "")
+    return bool(marked), marked == ["id"] and len(re.findall(r"\w[^\W_]*", own.replace("_", "-"))) > 1 and not _NEVER_A_HEADLINE.search(own)
+
+
 @dataclass
 class Block:
     """A run of text without a block element's border."""
@@ -70,31 +87,38 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page and its text blocks in page order; unclosed and stray tags are tolerated."""
     elements, blocks = [Element("", -1, False)], [Block(0)]
     open_now, links, at = [0], 0, 0
+    # How many elements of a name are open, and where in `open_now` the block elements are.
+    open_names, open_blocks = Counter(), [0]
 
     def close(depth: int) -> None:
         nonlocal links
-        links -= sum(elements[e].tag == "a" for e in open_now[depth:])
-        if any(elements[e].tag not in _INLINE for e in open_now[depth:]):
-            del open_now[depth:]
+        closed = [elements[e].tag for e in open_now[depth:]]
+        links -= closed.count("a")
+        open_names.subtract(closed)
+        del open_now[depth:]
+        if open_blocks[-1] >= depth:
+            while open_blocks[-1] >= depth:
+                open_blocks.pop()
             blocks.append(Block(open_now[-1]))
-        else:
-            del open_now[depth:]
 
     def add(text: str) -> None:
         if text and not elements[open_now[-1]].hidden:
             blocks[-1].pieces.append(text)
             blocks[-1].in_links += len(text) if links else 0
 
-    while found := _TAG.search(page, at):
-        add(page[at : found.start()])
+    while begin := _MARKUP.search(page, at):
+        add(page[at : begin.start()])
+        found = _TAG.match(page, begin.start())
+        if not found:
+            # A tag that the page's end cuts off is no text.
+            return elements, blocks
         at = found.end()
         if not found[2]:
             continue
         tag = found[2].lower()
         if found[1]:
-            depth = next((d for d in range(len(open_now) - 1, 0, -1) if elements[open_now[d]].tag == tag), 0)
-            if depth:
-                close(depth)
+            if open_names[tag] > 0:
+                close(next(d for d in range(len(open_now) - 1, 0, -1) if elements[open_now[d]].tag == tag))
         elif tag == "br":
             add(" ")
         elif tag in _RAW:
@@ -104,30 +128,27 @@ def parse_page(page: str) -> tuple[list[Element], list[Block]]:
             if tag not in _INLINE:
                 # A paragraph ends where another block begins, a list item at the next one.
                 ends = {"p", tag} if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else {"p"}
-                for depth in range(len(open_now) - 1, 0, -1):
-                    name = elements[open_now[depth]].tag
-                    if name in ends:
-                        close(depth)
-                        break
-                    if name not in _INLINE:
-                        break
-            names = " ".join("".join(m) for m in _NAMES.findall(found[3])) if "=" in found[3] else ""
-            furniture = tag not in _WHOLE and bool(names and _FURNITURE.search(names))
+                if elements[open_now[open_blocks[-1]]].tag in ends:
+                    close(open_blocks[-1])
+            furniture, headline = named_like_furniture(found[3]) if tag not in _WHOLE and "=" in found[3] else (False, False)
+            # The header of an article holds its headline.
+            own_header = tag == "header" and open_names["article"] > 0
             # Inline elements are parts of a block, not containers of the article.
-            hidden = elements[open_now[-1]].hidden or tag in _ASIDE or furniture and tag in _INLINE
-            doubtful = tag == "form" or furniture
-            elements.append(Element(tag, open_now[-1], hidden, doubtful))
+            hidden = elements[open_now[-1]].hidden or tag in _ASIDE and not own_header or furniture and tag in _INLINE
+            elements.append(Element(tag, open_now[-1], hidden, tag == "form" or furniture, headline))
+            if tag not in _INLINE:
+                open_blocks.append(len(open_now))
             open_now.append(len(elements) - 1)
+            open_names[tag] += 1
             links += tag == "a"
             if tag not in _INLINE:
                 blocks.append(Block(len(elements) - 1))
-    # A tag that the page's end cuts off is no text.
-    add(re.sub(r"<[/!?a-zA-Z][^<]*\Z", "", page[at:]))
+    add(page[at:])
     return elements, blocks
 
 
 def hide_furniture(elements: list[Element], told: list[tuple[Block, str]]) -> None:
-    """Hide doubtful elements, except those around the article.
+    """Hide doubtful elements, except those around the article and its own sections.
 
     Such an element holds most of the page's points, and also the page's headline or
     main element, or else nothing outside it reads like a paragraph or is in an
@@ -135,11 +156,18 @@ def hide_furniture(elements: list[Element], told: list[tuple[Block, str]]) -> No
     """
     if not any(e.doubtful for e in elements):
         return
-    held = [0.0] * len(elements)
+    held, chars, links = ([0.0] * len(elements) for _ in range(3))
     for block, text in told:
         held[block.element] += block.points(text)
+        chars[block.element] += len(text)
+        links[block.element] += min(len(text), block.in_links)
+    inside = [False] * len(elements)
+    for e in range(1, len(elements)):
+        inside[e] = inside[elements[e].parent] or elements[e].tag in ("article", "main")
     for e in range(len(elements) - 1, 0, -1):
-        held[elements[e].parent] += held[e]
+        up, element = elements[e].parent, elements[e]
+        held[up], chars[up], links[up] = held[up] + held[e], chars[up] + chars[e], links[up] + links[e]
+        element.doubtful &= not (element.section and inside[e] and links[e] < _LINKS * chars[e])
     # Elements with more than half of the points lie inside one another; `level` counts those around an element.
     large = [element.doubtful and 2 * held[e] > held[0] for e, element in enumerate(elements)]
     deepest, spine = max((e for e, is_large in enumerate(large) if is_large), default=0), set()
@@ -164,11 +192,14 @@ def main_text(page: str | None) -> str:
     told = [(b, text) for b in blocks if b.pieces and (text := b.text())]
     hide_furniture(elements, told)
     told = [(b, text) for b, text in told if not elements[b.element].hidden]
+    # The container of each element: the nearest one around it that is neither inline nor a text element.
+    container = list(range(len(elements)))
+    for e in range(1, len(elements)):
+        if elements[e].tag in _INLINE or elements[e].tag in _TEXT:
+            container[e] = container[elements[e].parent]
     for block, text in told:
         points = block.points(text)
-        inner = block.element
-        while elements[inner].tag in _INLINE or elements[inner].tag in _TEXT:
-            inner = elements[inner].parent
+        inner = container[block.element]
         share = 1.0
         while inner >= 0 and share > 0.1:
             elements[inner].score += points * share
