@@ -24,15 +24,25 @@ _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _LINE_SPACE = " \t\n\v\f\r"
 
 
+def following(values: np.ndarray, bounds: np.ndarray, by: int) -> np.ndarray:
+    """The value `by` places after each one, or 0 where the text has ended."""
+    out = np.zeros_like(values)
+    out[:-by] = values[by:]
+    for back in range(1, by + 1):
+        last = bounds[1:] - back
+        out[last[last >= 0]] = 0
+    return out
+
+
 def ngram_slots(data: np.ndarray, bounds: np.ndarray, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """Feature slots of word 1- and 2-grams and of byte 3-grams, each with the bounds of the texts.
 
-    An n-gram that runs over the end of its text counts for the text in which it begins.
+    An n-gram that would run over the end of its text is filled up with zeros.
     """
     mask = np.uint64(SLOTS - 1)
-    pairs = words.hashes + np.r_[words.hashes[1:], np.zeros(min(1, len(words.hashes)), np.uint64)] * np.uint64(0x9E3779B97F4A7C15)
-    padded = np.r_[data, np.zeros(2, np.uint8)].astype(np.uint32)
-    grams = (padded[:-2] * np.uint32(0x9E3779B1)) ^ (padded[1:-1] * np.uint32(0x85EBCA6B)) ^ (padded[2:] * np.uint32(0xC2B2AE35))
+    pairs = words.hashes + following(words.hashes, words.first, 1) * np.uint64(0x9E3779B97F4A7C15)
+    second, third = (following(data, bounds, by).astype(np.uint32) for by in (1, 2))
+    grams = (data.astype(np.uint32) * np.uint32(0x9E3779B1)) ^ (second * np.uint32(0x85EBCA6B)) ^ (third * np.uint32(0xC2B2AE35))
     return [
         ((words.hashes & mask).astype(np.int64), words.first),
         ((mix(pairs) & mask).astype(np.int64) + SLOTS, words.first),
@@ -90,6 +100,8 @@ def fit_quality_model(texts: pa.Array, labels: np.ndarray, rounds: int = 100, ra
         spread += 0.01 * (gradient**2 - spread)
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         bias -= rate * error.sum()
+    # Sums of such rounded weights are exact, so a text's score doesn't depend on the texts beside it.
+    weights = np.round(weights * (1 << 24)) / (1 << 24)
     margin = np.bincount(row, weights[slot] * value, n)
     return QualityModel(weights, *fit_logistic(margin[held], labels[held]))
 

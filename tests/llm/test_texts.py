@@ -29,6 +29,17 @@ def test_counted_quality_rules(spark):
     assert [tuple(found[d])[1:7] for d in (1, 2, 3)] == [(6, 11, 3, 1, 0, True), (11, 22, 0, 0, 11, True), (0, 0, 0, 0, 0, True)]
 
 
+def test_quality_of_a_text_does_not_depend_on_the_texts_beside_it():
+    texts = [" ".join(words(i, 1 + i % 40) + ["fine"] * (i % 2)) for i in range(200)] + ["", "a", None, "ab"]
+    model = quality.fit_quality_model(pa.array(texts[:200]), quality.np.arange(200) % 2.0)
+
+    def score(some):
+        data, bounds = quality.text_bytes(pa.array(some, pa.string()))
+        return model.probabilities(data, bounds, quality.find_words(data, bounds)).tolist()
+
+    assert score(texts) == [score([text])[0] for text in texts] == score(texts[::-1])[::-1]
+
+
 def test_toxicity_follows_its_examples_and_finds_exact_neighbours():
     # Made-up texts; the made-up word "grumf" marks the toxic ones.
     texts = [" ".join(words(i, 40) + ["grumf"] * (i % 4 == 0)) for i in range(400)]
@@ -83,6 +94,22 @@ def test_names_of_furniture_do_not_hide_the_article():
         assert page_text.main_text(page) == f"Head\n{text}\n{text}", page
 
 
+def test_sections_of_an_article_stay_whatever_their_ids():
+    text = "A paragraph of the article, long enough to be told from a label, with some more words, and then a few others."
+    reader = f'<div id="comments-list"><p>{text}</p></div><div id="related-articles"><ul><li><a href=/x>Another</a></li></ul></div>'
+    for name in ("related-work", "share-prices", "search-methods"):
+        page = f'<article><header><h1>Head</h1></header><p>{text}</p><section id="{name}"><h2>Part</h2><p>{text}</p></section>{reader}</article>'
+        assert page_text.main_text(f"<body><header><p>Site</p></header>{page}</body>") == f"Head\n{text}\nPart\n{text}"
+
+
+def test_quotes_and_unclosed_tags():
+    assert page_text.main_text("<p title=it's>One, two.</p><p>It's three.</p>") == "One, two.\nIt's three."
+    assert page_text.main_text("<p title = \"a > b\" lang=en>One</p>") == "One"
+    # Each of these would take hours if the rest of the page were searched at every tag.
+    for page in ("<a" * 500_000, '<p title="' * 100_000, "<i></b>" * 100_000, "<b>" * 50_000 + "<div></div>" * 50_000):
+        assert page_text.main_text("<p>Text</p>" + page) == "Text"
+
+
 def test_headline_lead_and_short_sections_stay_with_the_longest_part():
     long = [f"Paragraph {i} of the longest part, with a comma, and enough words to be more than a label." for i in range(10)]
     body = "".join(f"<p>{p}</p>" for p in long)
@@ -124,6 +151,26 @@ def test_a_long_quotation_from_a_longer_benchmark_item_is_found(spark):
     assert sorted((r.doc_id, r.item_words, r.matched_words) for r in found) == [(0, 90, 29), (2, 90, 20)]
 
 
+def test_regular_substitutions_and_scattered_pieces(spark):
+    item, other = words(81, 24), words(82, 80)
+    fourth = [w if i % 4 != 2 else f"swapped{i}" for i, w in enumerate(item)]
+    third = [w if i % 3 != 1 else f"swapped{i}" for i, w in enumerate(item)]
+    # Pieces of four words in reverse order, among other text, are no copy; two words pushed in leave one.
+    scattered = [w for i in range(5, -1, -1) for w in item[4 * i : 4 * i + 4] + other[9 * i : 9 * i + 9]]
+    longer = [*item[:10], "pushed", "in", *item[10:]]
+    shorter = item[:10] + item[12:]
+    texts = [other[:7] + text + other[60:] for text in (fourth, third, scattered, longer, shorter)]
+    docs = spark.createDataFrame([(i, " ".join(text), "k", 1) for i, text in enumerate(texts)], SCHEMA)
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, r.matched_words) for r in found) == [(0, 18), (1, 16), (3, 24), (4, 22)]
+
+
+def test_items_of_few_words_stand_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Zeta"), (2, "eta theta"), (3, "a b c"), (4, ""), (5, None), (6, "a b c d")], "item_id BIGINT, text STRING")
+    docs = spark.createDataFrame([(1, "x zeta  eta THETA", "k", 1), (2, "theta eta a b x c", "k", 1), (3, "a b c", "k", 1), (4, "", "k", 1), (5, None, "k", 1)], SCHEMA)
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()) == [(1, 1), (1, 2), (3, 3)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns.
     chat = [("user", "hi"), ("assistant", "hello"), ("user", None)]
