@@ -1,5 +1,6 @@
 """Tokens, ratings, personal data, pages, leaks and chats."""
 
+import math
 import os
 import random
 
@@ -47,9 +48,30 @@ def test_toxicity_follows_its_examples_and_finds_exact_neighbours():
     index = toxicity.build_index(pa.array(texts), labels)
     found = index.score(pa.array(["a grumf b", "quite harmless", "", None]))
     assert found["predicted"].tolist() == [1, 0, 0, 0]
-    at, weight, _ = index.queries(pa.array([texts[0]]))
-    scores = toxicity.np.concatenate([weight @ block[at] for block in index.vectors])
-    assert index.nearest(at, weight)[1].tolist() == pytest.approx(sorted(scores, reverse=True)[: toxicity.NEIGHBOURS])
+
+
+def test_nearest_examples_equal_plain_cosines(monkeypatch):
+    # Small blocks and few common terms, so that both parts of the index and many blocks take part.
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 20)
+    r = random.Random(3)
+    known = [f"w{int(r.paretovariate(0.6))}" for _ in range(5_000)]
+    texts = [" ".join(r.sample(known, r.randint(1, 80))) for _ in range(300)]
+    index = toxicity.build_index(pa.array(texts), toxicity.np.array([float("w3 " in t) for t in texts]))
+    scale = dict(zip(index.terms.tolist(), index.scale))
+
+    def vector(text):
+        _, terms, counts = toxicity.count_terms(pa.array([text]))
+        weights = {t: (1 + math.log(n)) * scale[t] for t, n in zip(terms.tolist(), counts) if t in scale}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        return {t: w / length for t, w in weights.items()}
+
+    vectors = [vector(t) for t in texts]
+    for text in texts[:20] + [" ".join(r.sample(known, 30)) + " unknown" for _ in range(20)]:
+        asked = vector(text)
+        cosines = sorted((sum(w * v.get(t, 0) for t, w in asked.items()) for v in vectors), reverse=True)
+        found = index.nearest(index.queries(pa.array([text]))[0])[1]
+        assert found.tolist() == pytest.approx([c for c in cosines[: toxicity.NEIGHBOURS] if c > 0], abs=1e-5)
 
 
 def test_personal_data_patterns():
