@@ -12,6 +12,19 @@ def same(left: DataFrame, right: DataFrame, pairs: dict[str, str]) -> list[Colum
     return [left[a].eqNullSafe(right[b]) for a, b in pairs.items()]
 
 
+def in_even_ranges(rows: DataFrame, keys: list[str], order: list[str], folder: str) -> DataFrame:
+    """Store the rows sorted by key and `order` in ranges of even size, numbered by the column `__range`.
+
+    A key with a large share of the rows fills many ranges, so scans that work range by
+    range spread it over as many tasks.  Writing to `folder` fixes the ranges.  `__row`
+    rises within a range.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order) if keys or order else rows
+    (ranged.select("*", F.spark_partition_id().alias("__range"), F.monotonically_increasing_id().alias("__row"))
+           .write.parquet(folder))
+    return rows.sparkSession.read.parquet(folder)
+
+
 def number_rows(rows: DataFrame, keys: list[str], order: list[str], folder: str, position: str = "position",
                 total: str | None = None) -> DataFrame:
     """Add each row's place (from 0) among the rows of its key, in `order`, nulls first.
@@ -24,10 +37,7 @@ def number_rows(rows: DataFrame, keys: list[str], order: list[str], folder: str,
     in any order.
     """
     columns = rows.columns
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order) if keys or order else rows
-    (ranged.select("*", F.spark_partition_id().alias("__range"), F.monotonically_increasing_id().alias("__row"))
-           .write.parquet(folder))
-    stored = rows.sparkSession.read.parquet(folder)
+    stored = in_even_ranges(rows, keys, order, folder)
     ranges = stored.groupBy(*keys, "__range").agg(F.min("__row").alias("__first"), F.count("*").alias("__n"))
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

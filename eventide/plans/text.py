@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventide.functions import text
 from eventide.operators import running, windows
@@ -180,3 +181,26 @@ def split_tokens(spark: SparkSession, data_dir: str, separator: str = "space") -
     pattern = text.SEPARATORS[separator]
     toks = _tokens(spark, data_dir, lambda c: text.split_pieces(c, pattern))
     return toks.select("doc_path", "line_no", "pos", F.col("word").alias("token"))
+
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH w AS (SELECT doc_path, unnest(list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '')) AS word
+           FROM text_lines),
+n AS (SELECT doc_path, word, count(*) AS occurrences FROM w GROUP BY ALL),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS files_with_word FROM n),
+s AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT doc_path) FROM n) / files_with_word), 6) AS score FROM f)
+SELECT doc_path, CAST(row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, files_with_word, score
+FROM s WHERE score > 0 QUALIFY rank <= 3
+"""
+
+
+def document_keywords(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` words of each text file that are frequent in it and rare in the others."""
+    counts = _words(spark, data_dir).groupBy("doc_path", "word").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
+    n_files = counts.select("doc_path").distinct().agg(F.count("*")).scalar()
+    score = F.round(F.col("occurrences") * F.log(n_files / F.col("files_with_word")), 6)
+    order = Window.partitionBy("doc_path").orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).where("score > 0").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= n).select("doc_path", "rank", "word", "occurrences", "files_with_word", "score")

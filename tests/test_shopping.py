@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import pairs
-from eventide.plans import operations, scores, shopping
+from eventide.plans import operations, scores, shopping, text
 from eventide.sources import tables
 from tests.conftest import assert_same
 
@@ -16,6 +16,10 @@ CASES = [(shopping.behavior_clean_load, shopping.BEHAVIOR_CLEAN_LOAD_SQL),
          (shopping.category_hot_items, shopping.CATEGORY_HOT_ITEMS_SQL),
          (shopping.purchase_funnel, shopping.PURCHASE_FUNNEL_SQL),
          (shopping.items_bought_together, shopping.ITEMS_BOUGHT_TOGETHER_SQL),
+         (shopping.buyer_recommendations, shopping.BUYER_RECOMMENDATIONS_SQL),
+         (shopping.traffic_report, shopping.TRAFFIC_REPORT_SQL),
+         (shopping.purchase_cities, shopping.PURCHASE_CITIES_SQL),
+         (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
          (scores.course_high_scores, scores.COURSE_HIGH_SCORES_SQL)]
 
 
@@ -74,6 +78,42 @@ def test_retention_counts_users_once_a_day(spark, save):
     assert found == [(2, 0, 2, 2, 1.0), (2, 2, 1, 2, 0.5), (4, 0, 1, 1, 1.0)]
 
 
+def test_purchases_are_placed_by_the_last_ping_before_them(spark, save):
+    now = _time(99 * DAY)
+    save("user_behavior", ["user_id", "item_id", "behavior", "ts", "received_at"], [
+        (1, 1, "buy", 10, now), (1, 1, " BUY", 10, now), (1, 2, "buy", 10, now), (1, 1, "buy", 9, now), (1, 1, "buy", 3 * DAY, now),
+        (2, 1, "buy", 10, now), (3, 1, "buy", 10, now), (3, 1, "pv", 10, now)])
+    folder = save("user_locations", ["user_id", "ping_id", "ts_ms", "city", "received_at"], [
+        (1, 1, 10_000, "Rome\n", now), (1, 3, 10_000, "oslo", now), (1, 3, 10_000, " Bern", now), (1, 4, 10_001, " ", now),
+        (1, 5, 9_001, "Paris", now), (3, 6, 5, "BERN", now), (2, 7, 10_001, "Bern", now)])
+    found = sorted((r.city or "", r.event_day.day, r.purchases, r.buyers) for r in shopping.purchase_cities(spark, folder).collect())
+    assert found == [("", 1, 2, 2), ("bern", 1, 3, 2), ("bern", 4, 1, 1)]
+
+
+def test_traffic_adds_up_from_level_to_level(spark, save):
+    now = _time(99 * DAY)
+    folder = save("user_behavior", ["user_id", "item_id", "category_id", "behavior", "ts", "received_at"], [
+        (1, 1, 7, "pv", 5, now), (1, 1, 7, "PV ", 5, now), (1, 1, None, "buy", 6, now), (2, 1, 7, "cart", 7, now),
+        (1, 1, 7, "fav", DAY, now), (3, 1, 7, "click", 5, now)])
+    found = {(r.level, r.event_day and r.event_day.day, r.category_id): tuple(r)[3:] for r in shopping.traffic_report(spark, folder).collect()}
+    assert found == {("category", 1, 7): (1, 1, 0, 0, 2, 0), ("category", 1, None): (0, 0, 0, 1, 1, 1), ("category", 2, 7): (0, 0, 1, 0, 1, 0),
+                     ("day", 1, None): (1, 1, 0, 1, 2, 1), ("day", 2, None): (0, 0, 1, 0, 1, 0), ("all", None, None): (1, 1, 1, 1, 2, 1)}
+
+
+def test_recommendations_leave_out_what_the_buyer_has(spark, save):
+    folder = save("user_behavior", ["user_id", "item_id", "behavior"], [
+        (u, i, "buy") for u, items in {1: (1, 2), 2: (1, 2, 3), 3: (1,), 4: (9,)}.items() for i in items for _ in range(2)])
+    found = sorted(map(tuple, shopping.buyer_recommendations(spark, folder).collect()))
+    assert found == [(1, 1, 3, 2), (3, 1, 2, 2), (3, 2, 3, 1)]
+
+
+def test_keywords_tell_files_apart(spark, save):
+    folder = save("text_lines", ["doc_path", "line_no", "line"], [
+        ("a", 1, "The cat, the CAT"), ("a", 2, "dog bird ant"), ("b", 1, "the dog"), ("c", 1, "THE"), ("d", 1, "!?")])
+    found = {(r.doc_path, r["rank"]): (r.word, r.occurrences, r.files_with_word, r.score) for r in text.document_keywords(spark, folder).collect()}
+    assert found == {("a", 1): ("cat", 2, 1, 2.197225), ("a", 2): ("ant", 1, 1, 1.098612), ("a", 3): ("bird", 1, 1, 1.098612), ("b", 1): ("dog", 1, 2, 0.405465)}
+
+
 def test_hot_items_follow_the_limit_in_effect_at_the_hours_end(spark, save):
     views = [(1, item, "pv", hour * 3600) for hour in (0, 1, 2) for item in (5, 6, 7, 8) for _ in range(item)]
     save("user_behavior", ["category_id", "item_id", "behavior", "ts"], views)
