@@ -33,13 +33,10 @@ def _words(text: Column) -> Column:
 
 def _seeds(table: DataFrame, keep: list[str], position: str, masks: list[tuple[int, ...]]) -> DataFrame:
     """One row per word and mask.  Seeds that run over the text's end hash the words that are left."""
-
-    def at_word(i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(m), *[F.get("words", i + k) for k in mask]) for m, mask in enumerate(masks)])
-
-    hashes = F.flatten(F.transform(F.expr("sequence(0, size(words) - 1)"), at_word))
-    found = table.select(*keep, F.posexplode(hashes).alias("place", "seed"))
-    return found.select(*keep, F.expr(f"place div {len(masks)}").cast("int").alias(position), "seed", F.expr(f"place % {len(masks)}").alias("mask"))
+    # Hashing after the explode keeps lambda functions, which Spark doesn't compile, out of the widest step.
+    starts = table.select(*keep, "words", F.explode(F.expr("sequence(0, size(words) - 1)")).alias(position))
+    hashes = [F.xxhash64(F.lit(m), *[F.get("words", F.col(position) + k) for k in mask]) for m, mask in enumerate(masks)]
+    return starts.select(*keep, position, F.posexplode(F.array(*hashes)).alias("mask", "seed"))
 
 
 def _item_seeds(items: DataFrame, masks: list[tuple[int, ...]]) -> DataFrame:
