@@ -37,9 +37,11 @@ FROM c QUALIFY rank <= 3
 """
 
 
-def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 3 viewed items per 60-minute window sliding by 5 minutes."""
-    return ranking.hot_items(tables.user_behavior(spark, data_dir))
+def hot_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top 3 viewed items per 60-minute window sliding by 5 minutes, written as Parquet and returned from there."""
+    folder = out_dir or f"{work_dir(spark, 'hot_items')}/rankings"
+    ranking.hot_items(tables.user_behavior(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 HOT_ITEMS_REPORT_SQL = """
@@ -312,12 +314,13 @@ FROM user_behavior
 def behavior_side_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every record to the output named after its behaviour, or 'other'.
 
-    One pass writes every output to its own folder ``output=<name>``.
+    One pass writes every output to its own folder ``output=<name>``; the result is read from these.
     """
     d = tables.user_behavior(spark, data_dir)
     routed = d.withColumn("output", routing.route(F.col("behavior"), ["pv", "cart", "fav", "buy"], "other"))
-    files.write_routed(routed, "output", out_dir or work_dir(spark, "behavior_outputs"))
-    return routed.select("line_no", "output")
+    folder = out_dir or work_dir(spark, "behavior_outputs")
+    files.write_routed(routed, "output", folder)
+    return spark.read.schema(routed.schema).parquet(folder).select("line_no", "output")
 
 
 EVENT_TIME_FORMAT_SQL = """
