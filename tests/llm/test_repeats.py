@@ -5,6 +5,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
+import pytest
+
 from eventide.llm import repeated_passages, similar_documents, similar_lines
 from eventide.llm.components import connected_components
 from tests.llm.samples import SCHEMA, documents, words
@@ -123,3 +125,25 @@ def test_outlines_never_overstate_a_difference():
     differing = {(i, j): int((bits[i] != bits[j]).sum()) for i in range(4) for j in range(i)}
     assert all(n <= len(sets[i] ^ sets[j]) for (i, j), n in differing.items())
     assert differing[1, 0] < 60 < 200 < differing[3, 0]
+
+
+@pytest.mark.parametrize("small_bucket", [100, 4])
+def test_similar_lines_behind_one_opening_meet(spark, monkeypatch, small_bucket):
+    """Components equal those of an exact comparison of all lines, whether buckets are compared whole or split."""
+    monkeypatch.setattr(similar_lines, "SMALL_BUCKET", small_bucket)
+    opening = " ".join(words(5, 12))
+    lines = []
+    for i in range(60):
+        rest = words(100 + i, 10)
+        lines += [" ".join([opening, *rest]), " ".join([opening, *rest[:-1], "changed"])]
+    shingles = [{line[i : i + 12] for i in range(len(line) - 11)} for line in lines]
+    group = list(range(len(lines)))
+    for i, one in enumerate(shingles):
+        for j in range(i):
+            if len(one & shingles[j]) >= 0.8 * len(one | shingles[j]):
+                group = [group[j] if g == group[i] else g for g in group]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_key LONG, line STRING")
+    found = {r.line_key: r.component for r in similar_lines.similar_lines(table).collect()}
+    expected = {frozenset(k for k, g in enumerate(group) if g == one) for one in group}
+    components = {frozenset(k for k in range(len(lines)) if found.get(k, k) == one) for one in (found.get(k, k) for k in range(len(lines)))}
+    assert components == expected and 1 < len(expected) < len(lines)
