@@ -6,7 +6,7 @@ import pytest
 
 from eventide.plans import config, locations, shopping
 from eventide.sources import tables
-from eventide.streaming import cart_waits
+from eventide.streaming import cart_waits, profiles
 from tests.conftest import assert_same
 
 T0 = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
@@ -58,6 +58,7 @@ def test_live_joins_match_the_batch_rules(spark, request, tmp_path, which):
                 config.CATEGORY_CONFIG_BUFFERED_SQL)
     assert_same(shopping.cart_abandonment_stream(spark, data_dir, str(tmp_path / "c")), data_dir,
                 shopping.CART_ABANDONMENT_STREAM_SQL)
+    assert_same(shopping.user_profile_stream(spark, data_dir, str(tmp_path / "d")), data_dir, shopping.USER_PROFILE_STREAM_SQL)
 
 
 def _at(seconds):
@@ -104,3 +105,28 @@ def test_abandoned_carts_are_reported_once_and_forgotten(spark, tmp_path):
     _add(spark, tmp_path, "user_behavior", [row(9, 5, "buy", 3 * day)])
     assert run() == [(3, 0), (8, day - 1)]
     assert cart_waits.waiting_carts(spark, str(tmp_path / "work" / "checkpoint")).collect() == []
+
+
+@pytest.mark.parametrize("first", ["user_behavior", "user_locations"])
+def test_profiles_follow_both_streams(spark, tmp_path, monkeypatch, first):
+    monkeypatch.setattr(profiles, "SUMMED_EVERY", 2)
+    inputs = {
+        "user_behavior": [
+            [dict(line_no=1, user_id=1, category_id=9, behavior="pv", received_at=_at(1)), dict(line_no=2, user_id=1, behavior="pv", received_at=_at(2))],
+            [dict(line_no=3, user_id=1, category_id=4, behavior="pv", received_at=_at(0)), dict(line_no=4, user_id=2, behavior="Buy", received_at=_at(5))],
+            [dict(line_no=5, user_id=1, category_id=4, behavior="buy", received_at=_at(3))]],
+        "user_locations": [
+            [dict(ping_id=1, user_id=1, city="B", ts_ms=7, received_at=_at(1)), dict(ping_id=1, user_id=1, city="A", ts_ms=7, received_at=_at(1))],
+            [dict(ping_id=2, user_id=1, city=None, ts_ms=8, received_at=_at(9)), dict(ping_id=3, user_id=3, city=None, ts_ms=8, received_at=_at(4))]]}
+
+    def run():
+        got = profiles.keep_profiles(spark, _stream(spark, tmp_path, "user_behavior"), _stream(spark, tmp_path, "user_locations"), str(tmp_path / "work"))
+        return sorted((r.user_id, r.views, r.carts, r.favs, r.purchases, r.top_category_id, int(r.last_active.timestamp() - T0.timestamp()), r.last_city)
+                      for r in got.collect())
+
+    for table in sorted(inputs, key=lambda name: name != first):
+        for rows in inputs[table]:
+            _add(spark, tmp_path, table, rows)
+        now = run()
+    assert now == [(1, 3, 0, 0, 1, 4, 9, "A"), (2, 0, 0, 0, 0, None, 5, None), (3, 0, 0, 0, 0, None, 4, None)]
+    assert run() == now  # nothing new: nothing lost or counted twice
