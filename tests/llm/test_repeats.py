@@ -147,3 +147,15 @@ def test_similar_lines_behind_one_opening_meet(spark, monkeypatch, small_bucket)
     expected = {frozenset(k for k, g in enumerate(group) if g == one) for one in group}
     components = {frozenset(k for k in range(len(lines)) if found.get(k, k) == one) for one in (found.get(k, k) for k in range(len(lines)))}
     assert components == expected and 1 < len(expected) < len(lines)
+
+
+def test_half_similar_lines_are_ruled_out_by_their_outlines(spark):
+    """Of the lines that share a bucket, few others than similar ones have their texts compared."""
+    line = words(41, 80)
+    similar = [(i, " ".join([*line[: 20 * i], f"new{i}", *line[20 * i + 1 :]])) for i in range(3)]
+    half = [(10 + i, " ".join([*line[:55], *words(50 + i, 25)])) for i in range(5)]
+    lines = spark.createDataFrame(similar + half, "line_key LONG, line STRING")
+    rows = lines.join(similar_lines._outlines(lines), "line_key").selectExpr("1 AS bucket", "line_key", "0L AS sketch", "outline", "line_key AS component")
+    pairs = {(r.a, r.b) for r in similar_lines._pairs_between_components(rows).collect()}
+    assert pairs == {(1, 0), (2, 0), (2, 1)}
+    assert {(r.a, r.b) for r in similar_lines._similar(rows.sparkSession.createDataFrame(sorted(pairs), "a LONG, b LONG"), lines).collect()} == pairs
