@@ -19,12 +19,10 @@ from eventide.sources import message_log, tables
 from eventide.streaming import log_ingest
 from eventide.streaming.hot_items import HotItemsStream
 
-LOG_FILE_GLOB = "behavior_log.parquet"
-
 
 def _log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return message_log.read_log_files(spark, data_dir, stream=True, glob=LOG_FILE_GLOB,
-                                      max_files_per_trigger=max_files)
+    folder, glob = tables.stored_files(spark, data_dir, "behavior_log")
+    return message_log.read_log_files(spark, folder, stream=True, glob=glob, max_files_per_trigger=max_files)
 
 
 LOG_END_OFFSETS_SQL = """
@@ -111,7 +109,7 @@ def hot_items_stream(spark: SparkSession, data_dir: str, work: str | None = None
     """
     base = work or stable_work_dir(spark, "hot_items_stream", data_dir)
     job = HotItemsStream(spark, f"{base}/state")
-    partitions = message_log.read_log_files(spark, data_dir, glob=LOG_FILE_GLOB)
+    partitions = tables.behavior_log(spark, data_dir)
     job.run(_log_stream(spark, data_dir, max_files_per_trigger), partitions, f"{base}/checkpoint")
     if flush:
         job.flush()

@@ -319,14 +319,10 @@ WINDOW w AS (PARTITION BY course ORDER BY score_id ROWS BETWEEN UNBOUNDED PRECED
 """
 
 
-def score_stream(spark: SparkSession, folder: str, glob: str = "course_scores.parquet",
+def score_stream(spark: SparkSession, folder: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Course-score files of ``folder`` as a stream, files taken in arrival order."""
-    reader = (spark.readStream.schema(tables.SCHEMAS["course_scores"])
-              .option("pathGlobFilter", glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return tables.stream(spark, folder, "course_scores", glob, max_files_per_trigger)
 
 
 def running_avg_resumable(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -84,4 +84,6 @@ def abandoned_carts(spark: SparkSession, stream: DataFrame, wait, out_dir: str,
         batches.run_available(reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
             lambda batch, number: batches.write_batch(batch, out_dir, number)))
     reported = batches.read_batches(spark, out_dir, reports.schema)
+    if not batches.complete_batches(spark, out_dir):
+        return reported  # nothing has arrived yet, so there is no state to read
     return reported.unionByName(waiting_carts(spark, checkpoint))

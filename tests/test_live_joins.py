@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from eventide.plans import config, locations, shopping
+from eventide.plans import behavior, config, locations, logs, scores, shopping
 from eventide.sources import tables
 from eventide.streaming import cart_waits, profiles
 from tests.conftest import assert_same
@@ -61,6 +61,23 @@ def test_live_joins_match_the_batch_rules(spark, request, tmp_path, which):
     assert_same(shopping.user_profile_stream(spark, data_dir, str(tmp_path / "d")), data_dir, shopping.USER_PROFILE_STREAM_SQL)
 
 
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "tables")
+    for name in ("user_behavior", "behavior_log", "category_config", "course_scores"):
+        tables.load(spark, sf0001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same(shopping.cart_abandonment_stream(spark, folder, str(tmp_path / "a")), sf0001, shopping.CART_ABANDONMENT_STREAM_SQL)
+    assert_same(behavior.item_window_counts_stream(spark, folder, work=str(tmp_path / "b")), sf0001,
+                behavior.ITEM_WINDOW_COUNTS_STREAM_SQL)
+    assert_same(config.category_config_asof_stream(spark, folder, str(tmp_path / "c")), sf0001, config.CATEGORY_CONFIG_ASOF_SQL)
+    assert_same(scores.running_avg_resumable(spark, folder, str(tmp_path / "d")), sf0001, scores.RUNNING_AVG_RESUMABLE_SQL)
+    assert_same(logs.behavior_log_ingest(spark, folder, str(tmp_path / "e"), str(tmp_path / "f")), sf0001, logs.BEHAVIOR_LOG_INGEST_SQL)
+    assert_same(logs.hot_items_stream(spark, folder, str(tmp_path / "g")), sf0001, logs.HOT_ITEMS_STREAM_SQL)
+
+
+def test_no_cart_is_abandoned_before_anything_arrives(spark, tmp_path):
+    assert shopping.watch_carts(spark, _stream(spark, tmp_path, "user_behavior"), str(tmp_path / "work")).count() == 0
+
+
 def _at(seconds):
     return T0 + dt.timedelta(seconds=seconds)
 
