@@ -24,6 +24,10 @@ from eventide.functions.durations import micros
 from eventide.operators import running
 from eventide.operators.windows import session_ids, sliding, tumbling
 
+#: Rows of one side of a session that are paired in one block.
+SESSION_BLOCK = 2_000
+
+
 def window_join(left: DataFrame, right: DataFrame, key: str, left_time, right_time, size,
                 how: str = "inner") -> DataFrame:
     """Pair rows with equal ``key`` in the same tumbling window.
@@ -74,8 +78,9 @@ def sessionize(df: DataFrame, keys: list[str], time_us: Column, gap,
     distinct times), so a hot key runs in many tasks.
     """
     gap_us = micros(gap)
-    if running.largest_key_rows(df, keys) <= hot_key_rows:
-        d = df.withColumn("__t", time_us)
+    rows, largest = running.key_rows(df, keys)
+    if largest <= hot_key_rows:
+        d = running.in_bounded_tasks(df.withColumn("__t", time_us), keys, rows)
         w = Window.partitionBy(*keys).orderBy("__t")
         new = F.coalesce((F.col("__t") - F.lag("__t").over(w) > F.lit(gap_us)), F.lit(True))
         d = d.withColumn("__start", F.when(new, F.col("__t")))
@@ -86,10 +91,12 @@ def sessionize(df: DataFrame, keys: list[str], time_us: Column, gap,
 
 
 def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, right_us: Column,
-                 gap, hot_key_rows: int = running.HOT_KEY_ROWS) -> DataFrame:
+                 gap, hot_key_rows: int = running.HOT_KEY_ROWS, block: int = SESSION_BLOCK) -> DataFrame:
     """Pairs of a left and a right row of one key in the same session.
 
-    Sessions are formed over both inputs together.  Both inputs must share
+    Sessions are formed over both inputs together.  A session with more than ``block``
+    rows of a side is cut into blocks, and each two blocks meet under a key of their
+    own, so the pairs of a very busy session are made by many tasks.  Both inputs must share
     the column ``__row`` (a struct with the side's own fields) and ``key``.
     Returns ``key, session_start_us, left, right``.
     """
@@ -99,9 +106,18 @@ def session_join(left: DataFrame, right: DataFrame, key: str, left_us: Column, r
             .unionByName(right.select(F.col(key), right_us.alias("__t"), F.lit(1).alias("__side"),
                                       F.lit(None).cast(lt).alias("__l"), F.col("__row").alias("__r"))))
     s = sessionize(both, [key], F.col("__t"), gap, hot_key_rows=hot_key_rows)
-    ls = s.where(F.col("__side") == 0).select(key, "session_start_us", F.col("__l").alias("left"))
-    rs = s.where(F.col("__side") == 1).select(key, "session_start_us", F.col("__r").alias("right"))
-    return ls.join(rs, [key, "session_start_us"], "inner")
+    session = [key, "session_start_us"]
+    busy = s.groupBy(*session).agg(*[F.ceil(F.count_if(F.col("__side") == i) / block).cast("int").alias(n)
+                                     for i, n in enumerate(("__m", "__n"))]).where("__m > 0 AND __n > 0 AND __m + __n > 2")
+    dealt = s.join(busy, session, "left").withColumns({n: F.coalesce(n, F.lit(1)) for n in ("__m", "__n")})
+    own = F.xxhash64("__l", "__r")
+    ls = dealt.where(F.col("__side") == 0).select(*session, F.col("__l").alias("left"), F.pmod(own, "__m").cast("int").alias("__i"),
+                                                  F.explode(F.sequence(F.lit(1), "__n")).alias("__j"))
+    rs = dealt.where(F.col("__side") == 1).select(*session, F.col("__r").alias("right"), F.explode(F.sequence(F.lit(0), F.col("__m") - 1)).alias("__i"),
+                                                  (F.pmod(own, "__n") + 1).cast("int").alias("__j"))
+    met, rows = [*session, "__i", "__j"], both.count()
+    ls, rs = (running.in_bounded_tasks(side, met, rows) for side in (ls, rs))
+    return ls.join(rs, met, "inner").drop("__i", "__j")
 
 
 def pair_match(left: DataFrame, right: DataFrame, keys: list[str], seq: str,
