@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventide.operators import joins, running
+from eventide.operators import joins, pairs, running
 
 
 def test_tasks_grow_in_number_with_the_table(spark):
@@ -20,3 +20,9 @@ def test_busy_session_is_paired_in_blocks(spark):
     assert pairs.columns == ["user", "session_start_us", "left", "right"]
     # Repeated rows count: one row is there twice on each side.
     assert sorted((r.left.a, r.right.b) for r in pairs.collect()) == sorted((i % 29, j % 49) for i in range(30) for j in range(50))
+
+
+def test_pairs_of_a_busy_group_are_made_by_several_tasks(spark):
+    made = pairs.member_pairs(spark.range(3_000).select(F.lit(1).alias("user"), "id"), "user", "id")
+    tasks = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) > 1 and sum(tasks) == 3_000 * 2_999 // 2
