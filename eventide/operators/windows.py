@@ -131,11 +131,12 @@ def session_summary(df: DataFrame, keys: list[str], time_col, gap,
     tasks, and the per-session aggregation combines inside each task
     before the shuffle.
     """
-    if running.largest_key_rows(df, keys) <= hot_key_rows:
+    rows, largest = running.key_rows(df, keys)
+    if largest <= hot_key_rows:
         gap_arg = F.concat(gap.cast("string"), F.lit(" microseconds")) if isinstance(gap, Column) \
             else f"{micros(gap)} microseconds"
         sw = F.session_window(_col(time_col), gap_arg)
-        return (df.groupBy(*keys, sw.alias("__s"))
+        return (running.in_bounded_tasks(df, keys, rows).groupBy(*keys, sw.alias("__s"))
                   .agg(*[c.alias(n) for n, c in aggs.items()])
                   .select(*keys, F.col("__s.start").alias("session_start"),
                           F.col("__s.end").alias("session_end"), *aggs.keys()))

@@ -1,8 +1,9 @@
 """Large tables are dealt to more tasks, not to larger ones, and busy groups to several."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import joins, pairs, running
+from eventide.operators import joins, pairs, running, windows
 
 
 def test_tasks_grow_in_number_with_the_table(spark):
@@ -22,6 +23,16 @@ def test_busy_session_is_paired_in_blocks(spark):
     assert sorted((r.left.a, r.right.b) for r in pairs.collect()) == sorted((i % 29, j % 49) for i in range(30) for j in range(50))
 
 
+@pytest.mark.parametrize("gap_per_row", [False, True])
+def test_sessions_of_a_large_table_run_in_more_tasks_than_shuffle_partitions(spark, gap_per_row):
+    gap = F.lit(1_000_000) if gap_per_row else "1 second"
+    n = 9 * running.TASK_ROWS
+    rows = spark.range(n).select((F.col("id") % 100_000).alias("user"), F.timestamp_seconds(F.lit(0)).alias("at"))
+    found = windows.session_summary(rows, ["user"], "at", gap, {"events": F.count("*")})
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("sessions"), F.sum("events").alias("events")).collect()
+    assert len(tasks) == 9 and sum(t.sessions for t in tasks) == 100_000 and sum(t.events for t in tasks) == n
+
+
 def test_pairs_of_a_busy_group_are_made_by_several_tasks(spark):
     made = pairs.member_pairs(spark.range(3_000).select(F.lit(1).alias("user"), "id"), "user", "id")
     tasks = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
