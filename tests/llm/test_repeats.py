@@ -7,7 +7,7 @@ import pyarrow as pa
 
 import pytest
 
-from eventide.llm import repeated_passages, similar_documents, similar_lines
+from eventide.llm import components, repeated_passages, similar_documents, similar_lines
 from eventide.llm.components import connected_components
 from tests.llm.samples import SCHEMA, documents, words
 
@@ -110,6 +110,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
 
 
+def test_few_links_take_few_tasks(spark):
+    links = spark.createDataFrame([(i + 1, i) for i in range(40)], "high BIGINT, low BIGINT")
+    moved = components._star(links, True, 3)
+    assert moved.rdd.getNumPartitions() <= 3 and {(r.high, r.low) for r in moved.collect()} == {(1, 0)} | {(i, i - 2) for i in range(2, 41)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (repeated_passages.drop_repeated_passages, similar_documents.group_similar_documents, similar_lines.drop_similar_lines):
