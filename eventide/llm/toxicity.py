@@ -33,6 +33,11 @@ TEXTS_AT_ONCE = 256
 
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, term fingerprint and count of each distinct lower-case term of each text."""
+    if len(texts) > TEXTS_AT_ONCE:
+        # Finding words takes many times the memory of the texts, so only some are in work at a time.
+        starts = range(0, len(texts), TEXTS_AT_ONCE)
+        parts = [count_terms(texts.slice(start, TEXTS_AT_ONCE)) for start in starts]
+        return np.concatenate([row + start for start, (row, _, _) in zip(starts, parts)]), *(np.concatenate([p[k] for p in parts]) for k in (1, 2))
     data, bounds = text_bytes(texts)
     words = find_words(data, bounds, lower=True, separators=NOT_ALPHANUMERIC)
     row = np.repeat(np.arange(len(texts)), words.counts())

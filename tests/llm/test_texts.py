@@ -3,7 +3,9 @@
 import math
 import os
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -199,3 +201,13 @@ def test_only_maximal_conversations_are_rendered(spark):
     rows = [(c, t, *chat[t]) for c, n in ((1, 2), (2, 3), (3, 3), (4, 1)) for t in range(n)] + [(5, 0, "user", "bye"), (5, 0, "user", "bye"), (None, 0, "user", "x")]
     found = conversations.render_conversations(spark.createDataFrame(rows, "conv_id BIGINT, turn INT, role STRING, text STRING")).collect()
     assert {r.conv_id: r.text for r in found} == {2: "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\n\n", 5: "<|user|>\nbye\n"}
+
+
+def test_terms_of_many_texts_are_counted_in_little_memory():
+    texts = pa.array([f"word{i} " + "word " * 400 for i in range(2_000)])
+    tracemalloc.start()
+    row, term, count = toxicity.count_terms(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+    assert np.bincount(row).tolist() == [2] * 2_000 and sorted(set(count.tolist())) == [1, 400] and len(set(term.tolist())) == 2_001
