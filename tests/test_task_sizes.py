@@ -14,6 +14,11 @@ def test_tasks_grow_in_number_with_the_table(spark):
     assert running.in_bounded_tasks(rows, ["id"], 100_000, task_rows=100_000) is rows
 
 
+def test_no_task_holds_a_large_share_of_a_large_table(spark):
+    dealt = running.in_bounded_tasks(spark.range(4_000_000), ["id"], 4_000_000)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) < 150_000
+
+
 def test_busy_session_is_paired_in_blocks(spark):
     left = spark.range(30).select(F.lit(1).alias("user"), F.struct((F.col("id") % 29).alias("a")).alias("__row"))
     right = spark.range(50).select(F.lit(1).alias("user"), F.struct((F.col("id") % 49).alias("b")).alias("__row"))
