@@ -42,3 +42,12 @@ def test_pairs_of_a_busy_group_are_made_by_several_tasks(spark):
     made = pairs.member_pairs(spark.range(3_000).select(F.lit(1).alias("user"), "id"), "user", "id")
     tasks = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
     assert len(tasks) > 1 and sum(tasks) == 3_000 * 2_999 // 2
+
+
+def test_shared_groups_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TASK_PAIRS", 1_000)
+    rows = spark.range(400).select((F.col("id") % 2).alias("user"), F.floor(F.col("id") / 2).alias("item"))
+    shared = pairs.shared_groups(rows, "user", "item", "users")
+    tasks = shared.groupBy(F.spark_partition_id()).agg(F.count("*").alias("pairs"), F.min("users").alias("users")).collect()
+    assert sum(t.pairs for t in tasks) == 200 * 199 // 2 and {t.users for t in tasks} == {2}
+    assert len(tasks) == 40 and max(t.pairs for t in tasks) < 1_000
